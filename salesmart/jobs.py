@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import quality as qc
 from salesmart.plans import analytics as an
 from salesmart.plans import profiling as pf
+from salesmart.plans import publishing as pub
 from salesmart.plans import reports as rp
 from salesmart.plans import warehouse as wh
-from salesmart.sources.tables import read_staging
+from salesmart.session import scratch_path
+from salesmart.sources import export_csv as ex
+from salesmart.sources.tables import read_export_records, read_staging
 
 
 def _dims(spark: SparkSession, data_dir: str) -> wh.Dimensions:
@@ -211,3 +214,35 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.customer_history_scd2(read_staging(spark, data_dir))
+
+
+# --- export files ------------------------------------------------------------------
+
+def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the staging table from the export records and return it as stored."""
+    return ex.reload_staging(read_export_records(spark, data_dir), scratch_path(spark, "staging"))
+
+
+def export_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.export_value_errors(read_export_records(spark, data_dir))
+
+
+def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.export_file_summary(read_export_records(spark, data_dir))
+
+
+# --- publishing ----------------------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and (when clean) publish the star below the checkpoint folder."""
+    return pub.warehouse_build(read_staging(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
+def reports_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six reports from the star of the staging table."""
+    star = wh.ReportStar(read_staging(spark, data_dir))
+    return pub.reports_build(star, scratch_path(spark, "reports"))
+
+
+def fact_clustered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pub.fact_clustered_export(fact_sales(spark, data_dir), scratch_path(spark, "fact_sales"))
