@@ -17,6 +17,7 @@ from salesmart.plans import publishing as pub
 from salesmart.plans import reports as rp
 from salesmart.plans import warehouse as wh
 from salesmart.session import scratch_path
+from salesmart.streaming import events as ev
 from salesmart.sources import export_csv as ex
 from salesmart.sources.tables import read_export_records, read_staging
 
@@ -246,3 +247,47 @@ def reports_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_clustered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return pub.fact_clustered_export(fact_sales(spark, data_dir), scratch_path(spark, "fact_sales"))
+
+
+# --- event stream ----------------------------------------------------------------------
+
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the event stream over ``data_dir``'s event file; return what it delivered."""
+    paths = ev.run_event_stream(spark, data_dir, scratch_path(spark, "pos_stream"), glob="pos_events*.parquet")
+    return ev.delivered_events(spark, paths)
+
+
+def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.deduplicated(_delivered(spark, data_dir))
+
+
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.late_events(_delivered(spark, data_dir))
+
+
+def stream_store_revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.store_revenue_hourly(_delivered(spark, data_dir))
+
+
+def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.customer_spend(_delivered(spark, data_dir))
+
+
+def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.customer_sessions(_delivered(spark, data_dir))
+
+
+def stream_daily_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.daily_top_products(_delivered(spark, data_dir))
+
+
+def stream_events_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of delivered events; unmatched events go to a quarantine table."""
+    dims = _dims(spark, data_dir)
+    root = scratch_path(spark, "pos_fact")
+    paths = ev.run_event_stream(spark, data_dir, f"{root}/stream", glob="pos_events*.parquet")
+    facts, quarantine = ev.events_to_fact(ev.delivered_events(spark, paths), dims.customer, dims.seller,
+                                          dims.store, dims.supplier, dims.product, dims.date)
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    facts.write.mode("overwrite").parquet(f"{root}/facts")
+    return spark.read.parquet(f"{root}/facts")

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what several queries return.
 
-The SQL files live in ``salesmart/plans/sql``, one per query, named after it.
+The SQL files live beside the code they check (``salesmart/plans/sql`` and
+``salesmart/streaming/sql``), one per query, named after it.
 They read the staging table ``pet_sales_flat`` and may use the star tables
 (``dim_customer`` ... ``fact_sales``) and the joined ``sales`` view, which
 ``star_ctes.sql`` defines.  ``AVG2(col)`` stands for the report average: the
@@ -14,6 +15,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
+SQL_DIRS = (SQL_DIR, Path(__file__).parent / "streaming" / "sql")
 _AVG2 = re.compile(r"AVG2\((\w+)\)")
 
 
@@ -34,12 +36,20 @@ def star_ctes() -> str:
     return (SQL_DIR / "star_ctes.sql").read_text()
 
 
+def _file(name: str) -> Path:
+    for folder in SQL_DIRS:
+        if (folder / f"{name}.sql").exists():
+            return folder / f"{name}.sql"
+    raise KeyError(name)
+
+
 def query_sql(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
-    body = expand((SQL_DIR / f"{name}.sql").read_text())
+    body = expand(_file(name).read_text())
     return f"WITH {star_ctes()}\nSELECT * FROM (\n{body}\n) AS q"
 
 
 def oracle_queries() -> dict[str, str]:
     """Every query that has reference SQL, by name."""
-    return {p.stem: query_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != "star_ctes"}
+    names = sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql") if p.stem != "star_ctes")
+    return {name: query_sql(name) for name in names}
