@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality as qc
 from salesmart.plans import analytics as an
+from salesmart.plans import exploration as xp
 from salesmart.plans import profiling as pf
 from salesmart.plans import publishing as pub
 from salesmart.plans import reports as rp
@@ -291,3 +292,29 @@ def stream_events_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     facts.write.mode("overwrite").parquet(f"{root}/facts")
     return spark.read.parquet(f"{root}/facts")
+
+
+# --- exploration -------------------------------------------------------------------------
+
+def approx_distinct_customers_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xp.approx_distinct_customers_store_month(read_staging(spark, data_dir))
+
+
+def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xp.approx_sale_value_quantiles(read_staging(spark, data_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xp.approx_heavy_hitter_products(read_staging(spark, data_dir))
+
+
+def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xp.approx_column_distincts(read_staging(spark, data_dir))
+
+
+def sample_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xp.sample_sales_by_month(read_staging(spark, data_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xp.customer_identity_clusters(read_staging(spark, data_dir))
