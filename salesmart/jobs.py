@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import quality as qc
 from salesmart.plans import analytics as an
 from salesmart.plans import exploration as xp
+from salesmart.plans import incremental as inc
 from salesmart.plans import profiling as pf
 from salesmart.plans import publishing as pub
 from salesmart.plans import reports as rp
 from salesmart.plans import warehouse as wh
-from salesmart.session import scratch_path
+from salesmart.session import checkpoint_root, scratch_path
 from salesmart.streaming import events as ev
 from salesmart.sources import export_csv as ex
 from salesmart.sources.tables import read_export_records, read_staging
@@ -318,3 +319,21 @@ def sample_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return xp.customer_identity_clusters(read_staging(spark, data_dir))
+
+
+# --- incremental loads ----------------------------------------------------------------------
+
+def _export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows of the export files that load cleanly, parsed once."""
+    checkpoint_root(spark)
+    return ex.load_export_files(read_export_records(spark, data_dir)).checkpoint(eager=True)
+
+
+def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    existing = dim_customer(spark, data_dir)
+    return inc.merge_customers(existing, _export_batch(spark, data_dir))
+
+
+def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = wh.build_star(read_staging(spark, data_dir))
+    return inc.append_batch(star, _export_batch(spark, data_dir))["fact_sales"]

@@ -82,12 +82,10 @@ def build_dim_product(staging: DataFrame, dim_supplier: DataFrame) -> DataFrame:
     return numbered.select(DIM_PRODUCT.id_column, *DIM_PRODUCT.output_columns)
 
 
-def build_dim_date(staging: DataFrame) -> DataFrame:
-    """One row per distinct sale date (NULL included) with calendar parts."""
-    dates = staging.select(F.col("sale_date").alias("full_date")).distinct()
-    numbered = number_rows(dates, ["full_date"], "date_id")
+def calendar_columns(dates: DataFrame) -> DataFrame:
+    """dim_date columns for rows holding ``date_id`` and ``full_date``."""
     parts = calendar_parts("full_date")
-    return numbered.select(
+    return dates.select(
         "date_id",
         "full_date",
         parts["year_num"].alias("year_num"),
@@ -101,6 +99,12 @@ def build_dim_date(staging: DataFrame) -> DataFrame:
     )
 
 
+def build_dim_date(staging: DataFrame) -> DataFrame:
+    """One row per distinct sale date (NULL included) with calendar parts."""
+    dates = staging.select(F.col("sale_date").alias("full_date")).distinct()
+    return calendar_columns(number_rows(dates, ["full_date"], "date_id"))
+
+
 @dataclass
 class Star:
     """The six dimensions and the sales fact."""
