@@ -14,6 +14,7 @@ from salesmart.operators import quality as qc
 from salesmart.plans import analytics as an
 from salesmart.plans import exploration as xp
 from salesmart.plans import incremental as inc
+from salesmart.plans import models as ml
 from salesmart.plans import profiling as pf
 from salesmart.plans import publishing as pub
 from salesmart.plans import reports as rp
@@ -337,3 +338,21 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     star = wh.build_star(read_staging(spark, data_dir))
     return inc.append_batch(star, _export_batch(spark, data_dir))["fact_sales"]
+
+
+# --- models ----------------------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.customer_segments_kmeans(_star(spark, data_dir, ("customer_id", "product_id", "date_id")))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.product_demand_forecast(_star(spark, data_dir, ("product_id", "date_id")))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.product_recommendations(_star(spark, data_dir, ("customer_id", "product_id")))
+
+
+def customer_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.customer_spend_model(_star(spark, data_dir, ("customer_id", "date_id")))
