@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_root
 
-_PART = "__part"
-_POS = "__pos"
+_PART = "__numbering_part"
+_POS = "__numbering_pos"
 
 
 def pick_survivors(df: DataFrame, keys: Sequence[str], order: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -70,14 +70,14 @@ def number_rows(
         .checkpoint(eager=True)
     )
     # One row per partition: a proven, small size, so broadcasting it is safe.
-    per_part = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+    per_part = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__numbering_n"))
     offsets = per_part.select(
         _PART,
-        (F.sum("__n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))).alias("__before"),
-    ).fillna(0, subset=["__before"])
+        (F.sum("__numbering_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))).alias("__numbering_before"),
+    ).fillna(0, subset=["__numbering_before"])
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
     base = start if isinstance(start, Column) else F.lit(start)
     numbered = tagged.join(F.broadcast(offsets), _PART).withColumn(
-        id_column, (base + F.col("__before") + local).cast("bigint")
+        id_column, (base + F.col("__numbering_before") + local).cast("bigint")
     )
-    return numbered.drop(_PART, _POS, "__before")
+    return numbered.drop(_PART, _POS, "__numbering_before")

@@ -178,9 +178,9 @@ def customer_rfm(star: Star) -> DataFrame:
     n = F.lit(base.count())
 
     def score(order: list, name: str) -> DataFrame:
-        ranked = number_rows(base.select("customer_id", "recency_days", "frequency", "monetary"), order, "__pos",
+        ranked = number_rows(base.select("customer_id", "recency_days", "frequency", "monetary"), order, "__rank",
                              start=0)
-        return ranked.select("customer_id", (F.floor(F.col("__pos") * 5 / n) + 1).cast("int").alias(name))
+        return ranked.select("customer_id", (F.floor(F.col("__rank") * 5 / n) + 1).cast("int").alias(name))
 
     r = score([F.col("recency_days").desc_nulls_first(), F.col("customer_id").asc()], "r_score")
     f = score([F.col("frequency").asc_nulls_first(), F.col("customer_id").asc()], "f_score")

@@ -63,22 +63,20 @@ def _unquote(raw: Column) -> Column:
     return F.when(quoted, body).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
 
 
-def _convert(value: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
-    """(typed value, problem label or NULL) for one field; text never fails."""
+def _convert(value: Column, dtype: T.DataType) -> tuple[Column, str | None]:
+    """(typed value, problem label) for one field; text never fails."""
     if isinstance(dtype, T.StringType):
         return value, None
     if isinstance(dtype, T.IntegerType):
-        typed = F.when(value.rlike(INTEGER_PATTERN), value.try_cast("int"))
-        return typed, F.when(value.isNotNull() & typed.isNull(), F.lit("integer"))
+        return F.when(value.rlike(INTEGER_PATTERN), value.try_cast("int")), "integer"
     if isinstance(dtype, T.DecimalType):
         exact = F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("decimal(38,18)"))
-        typed = F.round(exact, 2).try_cast(dtype)
-        return typed, F.when(value.isNotNull() & typed.isNull(), F.lit("decimal"))
+        return F.round(exact, 2).try_cast(dtype), "decimal"
     if isinstance(dtype, T.DateType):
         typed = F.lit(None).cast("date")
         for pattern, fmt in reversed(DATE_FORMATS):
             typed = F.when(value.rlike(pattern), F.try_to_date(value, fmt)).otherwise(typed)
-        return typed, F.when(value.isNotNull() & typed.isNull(), F.lit("date"))
+        return typed, "date"
     raise TypeError(f"no conversion for {dtype}")
 
 
@@ -89,6 +87,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     (NULL when the quoting is malformed), ``errors`` (array of
     (column_name, raw_value, problem)) and ``bad`` (wrong field count or any
     error).  Header records, the lowest record_no of each file, are dropped.
+
+    The work is staged in three projections (split, convert, collect
+    findings) so each stays small enough for generated code.
     """
     first = Window.partitionBy("file_name")
     data = records.withColumn("__first", F.min("record_no").over(first)).where(
@@ -96,21 +97,29 @@ def parse_records(records: DataFrame) -> DataFrame:
     fields = F.regexp_extract_all(F.col("record"), F.lit(FIELD_PATTERN), 1)
     split = data.select("file_name", "record_no", "record", fields.alias("__f"))
     well_formed = F.array_join("__f", ",") == F.col("record")
-    split = split.withColumn("field_count", F.when(well_formed, F.size("__f")))
-    shaped = F.col("field_count") == FIELD_COUNT
-
-    typed_cols, problems = [], []
+    split = split.select(
+        "file_name", "record_no",
+        F.when(well_formed, F.size("__f")).alias("field_count"),
+        F.transform("__f", _unquote).alias("__v"),
+    )
+    shaped = F.coalesce(F.col("field_count") == FIELD_COUNT, F.lit(False))
+    typed_cols, labels = [], {}
     for pos, (name, dtype) in enumerate(STAGING_COLUMNS):
-        value = _unquote(F.get(F.col("__f"), pos))
-        typed, problem = _convert(value, dtype)
+        typed, label = _convert(F.get(F.col("__v"), pos), dtype)
         typed_cols.append(F.when(shaped, typed).alias(name))
-        if problem is not None:
-            problems.append(F.when(shaped & problem.isNotNull(), F.struct(
-                F.lit(name).alias("column_name"), value.alias("raw_value"), problem.alias("problem"))))
+        if label:
+            labels[name] = (pos, label)
+    converted = split.select("file_name", "record_no", "field_count", "__v", shaped.alias("__shaped"), *typed_cols)
+    problems = [
+        F.when(F.col("__shaped") & F.get(F.col("__v"), pos).isNotNull() & F.col(name).isNull(), F.struct(
+            F.lit(name).alias("column_name"), F.get(F.col("__v"), pos).alias("raw_value"),
+            F.lit(label).alias("problem")))
+        for name, (pos, label) in labels.items()
+    ]
     errors = F.filter(F.array(*problems), lambda e: e.isNotNull())
-    out = split.select("file_name", "record_no", "field_count", *typed_cols, errors.alias("errors"))
-    return out.withColumn("bad", ~F.coalesce(F.col("field_count") == FIELD_COUNT, F.lit(False))
-                          | (F.size("errors") > 0))
+    out = converted.select("file_name", "record_no", "field_count", *STAGING_NAMES, errors.alias("errors"),
+                           "__shaped")
+    return out.withColumn("bad", ~F.col("__shaped") | (F.size("errors") > 0)).drop("__shaped")
 
 
 def export_file_summary(records: DataFrame) -> DataFrame:
