@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,8 +180,10 @@ def customer_spend_model(star: Star) -> DataFrame:
 
     Training pairs: features from the history before the last quarter with
     sales (age, country, pet type, orders, spend, recency, last quarter's
-    spend) and that quarter's spend as label.  A gradient-boosted tree model
-    is fitted on a customer-hash split and scored on the held-out customers;
+    spend) and that quarter's spend as label.  A regularised linear model
+    (which, unlike trees, extrapolates to a customer far larger than the
+    rest, such as a walk-in account) is fitted on a customer-hash split and
+    scored on the held-out customers;
     it is then applied to the full history to predict the next quarter.
     Returns customer_id, predicted_spend, holdout_rmse, baseline_rmse (the
     error of predicting last quarter's spend again).
@@ -201,7 +203,7 @@ def customer_spend_model(star: Star) -> DataFrame:
         OneHotEncoder(inputCols=["country_i", "pet_i"], outputCols=["country_v", "pet_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["age", "orders", "spend", "quarters_since", "last_quarter_spend", "country_v",
                                    "pet_v"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=SEED),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.5),
     ]
     holdout = (F.abs(F.xxhash64("customer_id")) % 5) == 0
     train = train_rows.where(~holdout).cache()
