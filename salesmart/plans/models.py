@@ -185,8 +185,8 @@ def customer_spend_model(star: Star) -> DataFrame:
     rest, such as a walk-in account) is fitted on a customer-hash split and
     scored on the held-out customers;
     it is then applied to the full history to predict the next quarter.
-    Returns customer_id, predicted_spend, holdout_rmse, baseline_rmse (the
-    error of predicting last quarter's spend again).
+    Returns customer_id, predicted_spend, holdout_rmse and baseline_rmse (the
+    held-out error of always predicting the mean training label).
     """
     sales = star.fact_sales.select("customer_id", "date_id", "sale_total_price").join(
         star.dim_date.select("date_id", "full_date"), "date_id").withColumn("q", _quarter_index("full_date"))
@@ -212,8 +212,8 @@ def customer_spend_model(star: Star) -> DataFrame:
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
     held = model.transform(test)
     rmse = evaluator.evaluate(held) if test.limit(1).count() else None
-    baseline = evaluator.evaluate(held.withColumn("prediction", F.col("last_quarter_spend"))) if rmse is not None \
-        else None
+    mean_label = train.agg(F.avg("label")).first()[0]
+    baseline = evaluator.evaluate(held.withColumn("prediction", F.lit(mean_label))) if rmse is not None else None
     future = _history(sales, customers, last_q + 1)
     return model.transform(future).select(
         "customer_id",
