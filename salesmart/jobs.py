@@ -356,3 +356,8 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.customer_spend_model(_star(spark, data_dir, ("customer_id", "date_id")))
+
+
+def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = read_staging(spark, data_dir)
+    return an.fact_reconciliation(staging, wh.ReportStar(staging, ("date_id",)))

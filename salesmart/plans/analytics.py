@@ -355,3 +355,28 @@ def customer_history_scd2(staging: DataFrame) -> DataFrame:
         F.lead("valid_from").over(by_version).alias("valid_to"),
         F.lead("version").over(by_version).isNull().alias("is_current"),
     )
+
+
+def fact_reconciliation(staging: DataFrame, star: Star) -> DataFrame:
+    """Staging rows and revenue per sale month beside the fact rows and revenue kept."""
+    zero = F.lit(0).cast("decimal(22,2)")
+    staged = (
+        staging.where(F.col("sale_date").isNotNull())
+        .groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("staging_rows"), F.sum("sale_total_price").alias("staging_revenue"))
+    )
+    per_date = star.fact_sales.groupBy("date_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sale_total_price").alias("revenue"))
+    kept = (
+        per_date.join(star.dim_date.select("date_id", F.col("year_num").alias("year"),
+                                           F.col("month_num").alias("month")), "date_id")
+        .groupBy("year", "month")
+        .agg(F.sum("n").alias("fact_rows"), F.sum("revenue").alias("fact_revenue"))
+    )
+    return staged.join(kept, ["year", "month"], "full").select(
+        "year", "month",
+        F.coalesce("staging_rows", F.lit(0)).cast("bigint").alias("staging_rows"),
+        F.coalesce(F.col("staging_revenue").cast("decimal(22,2)"), zero).alias("staging_revenue"),
+        F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
+        F.coalesce(F.col("fact_revenue").cast("decimal(22,2)"), zero).alias("fact_revenue"),
+    ).orderBy("year", "month")

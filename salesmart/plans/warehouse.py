@@ -8,7 +8,7 @@ the same staging table gives the same ids.
 Products are matched to sales either on their full five-part key
 (``full_key``: each sale counts once) or on name and supplier only
 (``name_supplier``: each sale repeats once per brand/colour/size variant,
-which inflates revenue but is how the original jobs behave).
+which inflates revenue; offered for compatibility with stars built that way).
 """
 
 from __future__ import annotations
