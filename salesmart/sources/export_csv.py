@@ -152,10 +152,15 @@ def load_export_files(records: DataFrame) -> DataFrame:
     """Typed staging rows of every file whose records are all valid.
 
     Rows keep ``file_name`` and ``record_no``; repeated records are kept.
+    A file's verdict is a window over its own records, sharing the
+    partitioning by file that header detection already made; a filter on
+    the per-record verdict would be pushed below the conversions and
+    repeat them for every reference.
     """
     parsed = parse_records(records)
-    rejected = parsed.where("bad").select("file_name").distinct()
-    return parsed.join(rejected, "file_name", "left_anti").select(*STAGING_NAMES, "file_name", "record_no")
+    verdict = F.max("bad").over(Window.partitionBy("file_name"))
+    return parsed.withColumn("__file_bad", verdict).where(~F.col("__file_bad")).select(
+        *STAGING_NAMES, "file_name", "record_no")
 
 
 def reload_staging(records: DataFrame, target: str) -> DataFrame:
