@@ -22,6 +22,7 @@ from salesmart.plans import warehouse as wh
 from salesmart.session import checkpoint_root, scratch_path
 from salesmart.streaming import events as ev
 from salesmart.sources import export_csv as ex
+from salesmart.sources.storage import recreate_tables
 from salesmart.sources.tables import read_export_records, read_staging
 
 
@@ -361,3 +362,11 @@ def customer_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_staging(spark, data_dir)
     return an.fact_reconciliation(staging, wh.ReportStar(staging, ("date_id",)))
+
+
+# --- tables and views ---------------------------------------------------------------------
+
+def join_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined sales view: each fact row with its dimension attributes."""
+    star = wh.ReportStar(read_staging(spark, data_dir))
+    return rp.sales_view(star, None, all_dimensions=True)

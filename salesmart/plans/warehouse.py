@@ -323,3 +323,18 @@ class _LazyTables(dict):
         df = self._builders[name]()
         dict.__setitem__(self, name, df)
         return df
+
+
+def star_schemas(spark) -> dict:
+    """Schemas of the staging table and the seven star tables, in publication order."""
+    from salesmart.schemas import PUBLISH_ORDER, STAGING_SCHEMA
+
+    empty = spark.createDataFrame([], STAGING_SCHEMA)
+    dims = build_dimensions(empty)
+    tables = {
+        "dim_supplier": dims.supplier, "dim_customer": dims.customer, "dim_seller": dims.seller,
+        "dim_store": dims.store, "dim_product": dims.product, "dim_date": dims.date,
+        "fact_sales": resolve_keys(empty, dims).withColumn("fact_sale_id", F.lit(None).cast("bigint"))
+        .select(*FACT_COLUMNS),
+    }
+    return {"pet_sales_flat": STAGING_SCHEMA, **{name: tables[name].schema for name in PUBLISH_ORDER}}

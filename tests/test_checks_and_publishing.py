@@ -113,3 +113,14 @@ def test_dense_ids_match_row_number(spark, partitions):
     numbered = number_rows(data, ["k", "g"], "n", num_partitions=partitions)
     rows = sorted((r.k, r.g, r.n) for r in numbered.collect())
     assert [n for _, _, n in rows] == list(range(1, len(rows) + 1))
+
+
+def test_recreated_tables_are_empty_and_typed(spark, tmp_path):
+    from salesmart.sources.storage import recreate_tables
+
+    schemas = wh.star_schemas(spark)
+    listing = recreate_tables(spark, str(tmp_path / "t"), schemas).collect()
+    assert {r.table_name for r in listing} == set(schemas)
+    fact_types = {r.column_name: r.data_type for r in listing if r.table_name == "fact_sales"}
+    assert fact_types["fact_sale_id"] == "bigint" and fact_types["sale_total_price"] == "decimal(12,2)"
+    assert all(spark.read.parquet(str(tmp_path / "t" / name)).count() == 0 for name in schemas)
