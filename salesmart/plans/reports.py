@@ -1,13 +1,15 @@
 """The six sales reports, their audit and the top-10 serving query.
 
-Every report reads the *sales view*: fact rows joined on ids to their
+Reports are defined over the *sales view*: fact rows joined on ids to their
 customer, seller, store, product and date rows, and from product to supplier
-keeping products without one.  Names that clash between dimensions are
-prefixed (``customer_country``, ``store_country`` ...).
-
-Aggregations run with Spark's partial (map-side) aggregation, so a customer
-or product holding a large share of sales does not overload one task.
-Sorting puts NULL measures last and breaks ties by the report's id.
+keeping products without one.
+
+Each report first reduces the fact to one row per id it groups on (Spark
+combines rows map-side, so a customer or product holding a large share of
+sales costs one partial row per task), and only then joins the dimension's
+descriptive columns: the join sees one row per id instead of one per sale.
+Averages are rebuilt from sums and counts with the arithmetic of Spark's own
+decimal average.  Sorting puts NULL measures last and breaks ties by the id.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import avg2
+from pyspark import StorageLevel
+
+from salesmart.functions.measures import avg2_from_parts
 from salesmart.plans.warehouse import Star
 
 # Sales-view column -> (dimension, source column) for every dimension column
@@ -88,155 +92,161 @@ def sales_view(star: Star, columns: Iterable[str] | None = None, all_dimensions:
     return view
 
 
-PRODUCT_REPORT_VIEW = ["product_name", "product_category", "product_rating", "product_reviews"]
-CUSTOMER_REPORT_VIEW = ["customer_first_name", "customer_last_name", "customer_country"]
-TIME_REPORT_VIEW = ["year_num", "month_num", "month_name"]
-STORE_REPORT_VIEW = ["store_name", "store_city", "store_country"]
-SUPPLIER_REPORT_VIEW = ["supplier_id", "supplier_name", "supplier_country", "product_price"]
-QUALITY_REPORT_VIEW = ["product_name", "product_rating", "product_reviews"]
-SELLER_REPORT_VIEW = ["seller_first_name", "seller_last_name", "seller_country"]
+def _per_id(fact: DataFrame, key: str) -> DataFrame:
+    """Fact rows reduced to one row per ``key`` (combined map-side before any shuffle)."""
+    return fact.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("sale_quantity").alias("qty"),
+        F.sum("sale_total_price").alias("total"),
+        F.count("sale_total_price").alias("priced"),
+    )
 
 
-def product_sales_report(sales: DataFrame) -> DataFrame:
+def product_sales_report(star: Star) -> DataFrame:
     """Units, revenue, rating and reviews per product, highest revenue first.
 
     ``total_reviews`` adds the review count once per sale (reviews x sales);
-    ``avg_rating`` averages a grouping column and so equals the rating.
+    ``avg_rating`` averages a constant of the group and so equals the rating.
     """
+    products = star.dim_product.select("product_id", "product_name", "product_category", "product_rating",
+                                       "product_reviews")
     return (
-        sales.groupBy("product_id", "product_name", "product_category", "product_rating", "product_reviews")
-        .agg(
-            F.sum("sale_quantity").alias("total_quantity_sold"),
-            F.sum("sale_total_price").alias("total_revenue"),
-            avg2("product_rating").alias("avg_rating"),
-            F.sum("product_reviews").alias("total_reviews"),
+        _per_id(star.fact_sales, "product_id").join(products, "product_id")
+        .select(
+            "product_id", "product_name", "product_category", "product_rating", "product_reviews",
+            F.col("qty").alias("total_quantity_sold"),
+            F.col("total").alias("total_revenue"),
+            F.round(F.col("product_rating").cast("decimal(7,6)"), 2).alias("avg_rating"),
+            (F.col("product_reviews").cast("bigint") * F.col("n")).alias("total_reviews"),
         )
         .orderBy(F.desc_nulls_last("total_revenue"), "product_id")
     )
 
 
-def customer_sales_report(sales: DataFrame) -> DataFrame:
-    """Orders, spend and average check per customer, biggest spender first."""
+def _people_report(star: Star, key: str, dim: DataFrame, spent: str) -> DataFrame:
+    people = dim.select(key, "first_name", "last_name", "country")
     return (
-        sales.groupBy(
-            "customer_id",
-            F.col("customer_first_name").alias("first_name"),
-            F.col("customer_last_name").alias("last_name"),
-            F.col("customer_country").alias("country"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("sale_total_price").alias("total_spent"),
-            avg2("sale_total_price").alias("avg_check"),
-        )
-        .orderBy(F.desc_nulls_last("total_spent"), "customer_id")
+        _per_id(star.fact_sales, key).join(people, key)
+        .select(key, "first_name", "last_name", "country", F.col("n").alias("total_orders"),
+                F.col("total").alias(spent), avg2_from_parts("total", "priced").alias("avg_check"))
+        .orderBy(F.desc_nulls_last(spent), key)
     )
 
 
-def time_sales_report(sales: DataFrame) -> DataFrame:
+def customer_sales_report(star: Star) -> DataFrame:
+    """Orders, spend and average check per customer, biggest spender first."""
+    return _people_report(star, "customer_id", star.dim_customer, "total_spent")
+
+
+def seller_sales_report(star: Star) -> DataFrame:
+    """Orders, revenue and average check per seller, highest revenue first."""
+    return _people_report(star, "seller_id", star.dim_seller, "total_revenue")
+
+
+def time_sales_report(star: Star) -> DataFrame:
     """Orders, units, revenue and average order value per calendar month."""
+    dates = star.dim_date.select("date_id", "year_num", "month_num", "month_name")
     return (
-        sales.groupBy("year_num", "month_num", "month_name")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("sale_quantity").alias("total_quantity"),
-            F.sum("sale_total_price").alias("total_revenue"),
-            avg2("sale_total_price").alias("avg_order_value"),
-        )
+        _per_id(star.fact_sales, "date_id").join(dates, "date_id")
+        .groupBy("year_num", "month_num", "month_name")
+        .agg(F.sum("n").alias("total_orders"), F.sum("qty").alias("total_quantity"),
+             F.sum("total").cast("decimal(22,2)").alias("total_revenue"), F.sum("priced").alias("priced"))
+        .select("year_num", "month_num", "month_name", "total_orders", "total_quantity", "total_revenue",
+                avg2_from_parts("total_revenue", "priced").alias("avg_order_value"))
         .orderBy("year_num", "month_num")
     )
 
 
-def store_sales_report(sales: DataFrame) -> DataFrame:
+def store_sales_report(star: Star) -> DataFrame:
     """Orders, revenue and average check per store; stores sharing a name stay apart."""
+    stores = star.dim_store.select("store_id", "store_name", "city", "country")
     return (
-        sales.groupBy(
-            "store_id", "store_name", F.col("store_city").alias("city"), F.col("store_country").alias("country")
-        )
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("sale_total_price").alias("total_revenue"),
-            avg2("sale_total_price").alias("avg_check"),
-        )
+        _per_id(star.fact_sales, "store_id").join(stores, "store_id")
+        .select("store_id", "store_name", "city", "country", F.col("n").alias("total_orders"),
+                F.col("total").alias("total_revenue"), avg2_from_parts("total", "priced").alias("avg_check"))
         .orderBy(F.desc_nulls_last("total_revenue"), "store_id")
     )
 
 
-def supplier_sales_report(sales: DataFrame) -> DataFrame:
+def supplier_sales_report(star: Star) -> DataFrame:
     """Revenue, average product price (weighted by sales) and units per supplier.
 
     Sales of products without a supplier form one group with NULL id.
     """
+    products = star.dim_product.select("product_id", "supplier_id", "product_price")
+    per_product = _per_id(star.fact_sales, "product_id").join(products, "product_id")
+    per_supplier = per_product.groupBy("supplier_id").agg(
+        F.sum("total").cast("decimal(22,2)").alias("total_revenue"),
+        F.sum(F.col("product_price") * F.col("n")).alias("price_sum"),
+        F.sum(F.when(F.col("product_price").isNotNull(), F.col("n"))).alias("price_n"),
+        F.sum("qty").alias("total_quantity_sold"),
+    )
+    suppliers = star.dim_supplier.select("supplier_id", "supplier_name", "supplier_country")
     return (
-        sales.groupBy("supplier_id", "supplier_name", "supplier_country")
-        .agg(
-            F.sum("sale_total_price").alias("total_revenue"),
-            avg2("product_price").alias("avg_product_price"),
-            F.sum("sale_quantity").alias("total_quantity_sold"),
-        )
+        per_supplier.join(suppliers, "supplier_id", "left")
+        .select("supplier_id", "supplier_name", "supplier_country", "total_revenue",
+                avg2_from_parts("price_sum", "price_n").alias("avg_product_price"), "total_quantity_sold")
         .orderBy(F.desc_nulls_last("total_revenue"), "supplier_id")
     )
 
 
-def product_quality_report(sales: DataFrame) -> DataFrame:
+def product_quality_report(star: Star) -> DataFrame:
     """Rating and reviews beside units, revenue and purchase count, best rated first."""
+    products = star.dim_product.select("product_id", "product_name", "product_rating", "product_reviews")
     return (
-        sales.groupBy("product_id", "product_name", "product_rating", "product_reviews")
-        .agg(
-            F.sum("sale_quantity").alias("total_quantity_sold"),
-            F.sum("sale_total_price").alias("total_revenue"),
-            F.count(F.lit(1)).alias("times_purchased"),
-        )
+        _per_id(star.fact_sales, "product_id").join(products, "product_id")
+        .select("product_id", "product_name", "product_rating", "product_reviews",
+                F.col("qty").alias("total_quantity_sold"), F.col("total").alias("total_revenue"),
+                F.col("n").alias("times_purchased"))
         .orderBy(F.desc_nulls_last("product_rating"), "product_id")
     )
 
 
-def seller_sales_report(sales: DataFrame) -> DataFrame:
-    """Orders, revenue and average check per seller, highest revenue first."""
-    return (
-        sales.groupBy(
-            "seller_id",
-            F.col("seller_first_name").alias("first_name"),
-            F.col("seller_last_name").alias("last_name"),
-            F.col("seller_country").alias("country"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("sale_total_price").alias("total_revenue"),
-            avg2("sale_total_price").alias("avg_check"),
-        )
-        .orderBy(F.desc_nulls_last("total_revenue"), "seller_id")
-    )
-
-
-# Report name -> (builder, sales-view columns it reads, stored sort key,
-# fact ids it groups or joins on).
+# Report name -> (builder, stored sort key, fact ids it needs resolved).
 REPORTS = {
-    "product_sales_report": (product_sales_report, PRODUCT_REPORT_VIEW, ["product_id"], ("product_id",)),
-    "customer_sales_report": (customer_sales_report, CUSTOMER_REPORT_VIEW, ["customer_id"], ("customer_id",)),
-    "time_sales_report": (time_sales_report, TIME_REPORT_VIEW, ["year_num", "month_num"], ("date_id",)),
-    "store_sales_report": (store_sales_report, STORE_REPORT_VIEW, ["store_id"], ("store_id",)),
-    "supplier_sales_report": (supplier_sales_report, SUPPLIER_REPORT_VIEW, ["supplier_id"], ("product_id",)),
-    "product_quality_report": (product_quality_report, QUALITY_REPORT_VIEW, ["product_id"], ("product_id",)),
+    "product_sales_report": (product_sales_report, ["product_id"], ("product_id",)),
+    "customer_sales_report": (customer_sales_report, ["customer_id"], ("customer_id",)),
+    "time_sales_report": (time_sales_report, ["year_num", "month_num"], ("date_id",)),
+    "store_sales_report": (store_sales_report, ["store_id"], ("store_id",)),
+    "supplier_sales_report": (supplier_sales_report, ["supplier_id"], ("product_id",)),
+    "product_quality_report": (product_quality_report, ["product_id"], ("product_id",)),
 }
 EXTRA_REPORTS = {
-    "seller_sales_report": (seller_sales_report, SELLER_REPORT_VIEW, ["seller_id"], ("seller_id",)),
+    "seller_sales_report": (seller_sales_report, ["seller_id"], ("seller_id",)),
 }
-REPORT_VIEW_COLUMNS = sorted({c for _, cols, _, _ in REPORTS.values() for c in cols})
 
 
 def report_ids(name: str) -> tuple[str, ...]:
     """The fact ids a report needs resolved."""
-    return {**REPORTS, **EXTRA_REPORTS}[name][3]
+    return {**REPORTS, **EXTRA_REPORTS}[name][2]
 
 
 def report_from_star(name: str, star: Star, all_dimensions: bool = False) -> DataFrame:
-    """Build one report from a star built in the same run.
+    """Build one report from a star.
+
+    With ``all_dimensions`` the fact is first joined to every dimension (the
+    sales view's inner joins), so fact rows without a parent row are left
+    out; a star built in the same run needs no such filter.
+    """
+    builder = {**REPORTS, **EXTRA_REPORTS}[name][0]
+    if all_dimensions:
+        star = with_view_as_fact(star)
+    return builder(star)
+
+
+def with_view_as_fact(star: Star, persist: bool = False) -> Star:
+    """The star with its fact replaced by the sales view's fact columns.
 
-    Only the dimensions the report reads are joined unless ``all_dimensions``.
+    The view joins every dimension once; reports built on the result see
+    exactly the fact rows the view keeps.
     """
-    builder, columns, _, _ = {**REPORTS, **EXTRA_REPORTS}[name]
-    return builder(sales_view(star, columns, all_dimensions=all_dimensions))
+    view = sales_view(star, [], all_dimensions=True).select(*FACT_VIEW_COLUMNS)
+    if persist:
+        view = view.persist(StorageLevel.MEMORY_AND_DISK)
+    source = star.tables()
+    tables = {name: source[name] for name in ("dim_customer", "dim_seller", "dim_store", "dim_supplier",
+                                               "dim_product", "dim_date")}
+    return Star(**tables, fact_sales=view)
 
 
 def report_row_counts(reports: dict[str, DataFrame]) -> DataFrame:
