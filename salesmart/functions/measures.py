@@ -40,16 +40,6 @@ def calendar_parts(date: str | Column) -> dict[str, Column]:
     }
 
 
-def money_sum(column: str | Column) -> Column:
-    """Exact decimal sum; NULL when all inputs are NULL."""
-    return F.sum(column)
-
-
-def money_sum_or_zero(column: str | Column) -> Column:
-    """Exact decimal sum that reads 0.00 when there is nothing to add."""
-    return F.coalesce(F.sum(column), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)")
-
-
 def avg2_from_parts(total: str | Column, count: str | Column, sum_type: str = "decimal(22,2)",
                     mean_type: str = "decimal(16,6)") -> Column:
     """``avg2`` of a group rebuilt from the sum and count of its non-null values.

@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from salesmart.schemas import STAGING_COLUMNS, STAGING_NAMES
 
-TEXT_COLUMNS = [n for n, t in STAGING_COLUMNS if isinstance(t, T.StringType)]
-
-
 def _unpivot_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) pairs, value as text; one pair per row and column."""
     pairs = F.array(*[
