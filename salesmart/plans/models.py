@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -175,47 +175,66 @@ def _history(dated: DataFrame, customers: DataFrame, before_quarter: int) -> Dat
     return hist.join(customers, "customer_id")
 
 
+HISTORY_FEATURES = ["orders", "spend", "quarters_since", "last_quarter_spend"]
+PROFILE_GROUPS = ["country", "pet_type", "age_band"]
+# Pseudo-count pulling each profile group's residual mean towards zero.
+SHRINKAGE = 100
+
+
 def customer_spend_model(star: Star) -> DataFrame:
     """Predicted next-quarter spend per customer, with the model's held-out error.
 
-    Training pairs: features from the history before the last quarter with
-    sales (age, country, pet type, orders, spend, recency, last quarter's
-    spend) and that quarter's spend as label.  A regularised linear model
-    (which, unlike trees, extrapolates to a customer far larger than the
-    rest, such as a walk-in account) is fitted on a customer-hash split and
-    scored on the held-out customers;
-    it is then applied to the full history to predict the next quarter.
-    Returns customer_id, predicted_spend, holdout_rmse and baseline_rmse (the
-    held-out error of always predicting the mean training label).
+    Training pairs: purchase history before the last quarter with sales
+    (orders, spend, quarters since the last purchase, last quarter's spend)
+    and that quarter's spend as label.  A linear model through the origin
+    on the history carries the prediction; country, pet type and age band
+    then add their mean residual, shrunk towards zero by ``SHRINKAGE``
+    pseudo-customers so that small groups barely move it.  The model is fitted
+    on a customer-hash split and scored on the held-out customers, then
+    applied to the full history to predict the next quarter.  Returns
+    customer_id, predicted_spend, holdout_rmse and baseline_rmse (the held-out
+    error of repeating last quarter's spend).
     """
     sales = star.fact_sales.select("customer_id", "date_id", "sale_total_price").join(
         star.dim_date.select("date_id", "full_date"), "date_id").withColumn("q", _quarter_index("full_date"))
     customers = star.dim_customer.select(
-        "customer_id", F.coalesce("age", F.lit(-1)).cast("double").alias("age"),
+        "customer_id",
         F.coalesce("country", F.lit("unknown")).alias("country"),
-        F.coalesce("pet_type", F.lit("unknown")).alias("pet_type"))
+        F.coalesce("pet_type", F.lit("unknown")).alias("pet_type"),
+        F.coalesce(F.floor(F.col("age") / 10), F.lit(-1)).alias("age_band"))
     last_q = sales.agg(F.max("q")).first()[0]
     labels = sales.where(F.col("q") == last_q).groupBy("customer_id").agg(
         F.coalesce(F.sum("sale_total_price"), F.lit(0)).cast("double").alias("label"))
-    train_rows = _history(sales, customers, last_q).join(labels, "customer_id", "left").fillna(0.0, ["label"])
-    stages = [
-        StringIndexer(inputCols=["country", "pet_type"], outputCols=["country_i", "pet_i"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["country_i", "pet_i"], outputCols=["country_v", "pet_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["age", "orders", "spend", "quarters_since", "last_quarter_spend", "country_v",
-                                   "pet_v"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.5),
-    ]
+    rows = _history(sales, customers, last_q).join(labels, "customer_id", "left").fillna(0.0, ["label"])
     holdout = (F.abs(F.xxhash64("customer_id")) % 5) == 0
-    train = train_rows.where(~holdout).cache()
-    test = train_rows.where(holdout)
-    model = Pipeline(stages=stages).fit(train)
+    train = rows.where(~holdout).cache()
+    test = rows.where(holdout)
+
+    history = Pipeline(stages=[
+        VectorAssembler(inputCols=HISTORY_FEATURES, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", fitIntercept=False, predictionCol="hist"),
+    ]).fit(train)
+    residuals = history.transform(train).withColumn("r", F.col("label") - F.col("hist"))
+    # One row per profile group value: small tables.
+    adjustments = {
+        g: residuals.groupBy(g).agg((F.sum("r") / (F.count(F.lit(1)) + SHRINKAGE)).alias(f"adj_{g}")).cache()
+        for g in PROFILE_GROUPS
+    }
+
+    def predict(df: DataFrame) -> DataFrame:
+        out = history.transform(df)
+        for g, adj in adjustments.items():
+            out = out.join(adj, g, "left").fillna(0.0, [f"adj_{g}"])
+        total = F.col("hist") + sum(F.col(f"adj_{g}") for g in PROFILE_GROUPS)
+        return out.withColumn("prediction", total)
+
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
-    held = model.transform(test)
-    rmse = evaluator.evaluate(held) if test.limit(1).count() else None
-    mean_label = train.agg(F.avg("label")).first()[0]
-    baseline = evaluator.evaluate(held.withColumn("prediction", F.lit(mean_label))) if rmse is not None else None
+    held = predict(test)
+    has_test = test.limit(1).count() > 0
+    rmse = evaluator.evaluate(held) if has_test else None
+    baseline = evaluator.evaluate(held.withColumn("prediction", F.col("last_quarter_spend"))) if has_test else None
     future = _history(sales, customers, last_q + 1)
-    return model.transform(future).select(
+    return predict(future).select(
         "customer_id",
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_spend"),
         F.lit(rmse).cast("double").alias("holdout_rmse"),
