@@ -225,7 +225,9 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
         F.count(F.lit(1)).alias("n"), F.min(F.struct("at", "doc_id", "size")).alias("centre")
     ).where("n > 1").select("shingle", "centre").checkpoint()
     earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy("at")) - 1
-    shared = postings.join(centre, "shingle").withColumn("before", earlier).checkpoint()
+    # Most prefix shingles occur in one document; a bitmap of the others spares moving them a second time.
+    company = mark_possible(postings, centre, "shingle").where("__may_match").drop("__may_match")
+    shared = company.join(centre, "shingle").withColumn("before", earlier).checkpoint()
 
     a_side = [F.col("doc_id").alias("a"), F.col("at").alias("a_at"), F.col("before").alias("a_before"), F.col("size").alias("a_size")]
     b_side = [F.col("centre.doc_id").alias("b"), *(F.col(f"centre.{c}").alias(f"b_{n}") for n, c in (("at", "at"), ("before", "at"), ("size", "size")))]
@@ -257,16 +259,15 @@ def _open_candidates(shared: DataFrame, groups: DataFrame, similar: Similarity)
     a = open_.where("group <> main").select("shingle", *side("a"))
     b = open_.select("shingle", *side("b"))
     once = (F.col("b_group") == F.col("b_main")) | (F.col("a_doc_id") < F.col("b_doc_id"))
-    pairs = a.join(b, "shingle").where((F.col("a_group") != F.col("b_group")) & once & _can_be_similar(similar))
-    # Behind its prefix a set has its least overlap less its matches; no more than that can be shared beyond n.
-    behind = F.greatest(*(F.ceil(F.col(f"{c}_size") * similar.percent / 100) - F.col(f"{c}_matches") for c in "ab"))
+    # With both sizes known, the first m shared shingles lie further to the front than in either prefix alone.
+    needed = F.least("a_matches", "b_matches")
+    overlap = F.ceil((F.col("a_size") + F.col("b_size")) * similar.percent / (100 + similar.percent))
+    in_front = (F.col("a_at") < F.col("a_size") - overlap + needed) & (F.col("b_at") < F.col("b_size") - overlap + needed)
+    pairs = a.join(b, "shingle").where((F.col("a_group") != F.col("b_group")) & once & in_front & _can_be_similar(similar))
     return (
         pairs.groupBy(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b"))
-        .agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.least("a_matches", "b_matches")).alias("needed"),
-            F.max(behind).alias("behind"), F.min(F.least("a_size", "b_size")).alias("a_size"), F.max(F.greatest("a_size", "b_size")).alias("b_size"),
-        )
-        .where((F.col("n") >= F.col("needed")) & _enough(F.col("n") + F.col("behind"), similar)).select("a", "b")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(needed).alias("needed"))
+        .where("n >= needed").select("a", "b")
     )
 
 
