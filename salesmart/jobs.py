@@ -223,9 +223,9 @@ def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- export files ------------------------------------------------------------------
 
-def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the staging table from the export records and return it as stored."""
-    return ex.reload_staging(read_export_records(spark, data_dir), scratch_path(spark, "staging"))
+def load_export_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Empty and reload the staging table in ``target`` from the export records; return it as stored."""
+    return ex.reload_staging(read_export_records(spark, data_dir), target or scratch_path(spark, "staging"))
 
 
 def export_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,39 +238,50 @@ def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- publishing ----------------------------------------------------------------------
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, check and (when clean) publish the star below the checkpoint folder."""
-    return pub.warehouse_build(read_staging(spark, data_dir), scratch_path(spark, "warehouse"))
+def warehouse_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build, check and (when clean) publish the star in ``target``, or a new folder below the checkpoint folder."""
+    return pub.warehouse_build(read_staging(spark, data_dir), target or scratch_path(spark, "warehouse"))
 
 
-def reports_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the six reports from the star of the staging table."""
-    star = wh.ReportStar(read_staging(spark, data_dir))
-    return pub.reports_build(star, scratch_path(spark, "reports"))
+def reports_build(spark: SparkSession, data_dir: str, target: str | None = None, star_path: str | None = None) -> DataFrame:
+    """Publish the six reports in ``target``, or a new folder below the checkpoint folder.
+
+    They read the star that ``warehouse_build`` published in ``star_path``;
+    without one, they build it from the staging table.
+    """
+    star = pub.read_star(spark, star_path) if star_path else wh.ReportStar(read_staging(spark, data_dir))
+    return pub.reports_build(star, target or scratch_path(spark, "reports"))
 
 
-def fact_clustered_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pub.fact_clustered_export(fact_sales(spark, data_dir), scratch_path(spark, "fact_sales"))
+def fact_clustered_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return pub.fact_clustered_export(fact_sales(spark, data_dir), target or scratch_path(spark, "fact_sales"))
 
 
 # --- event stream ----------------------------------------------------------------------
 
-def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the event stream over ``data_dir``'s event file; return what it delivered."""
-    paths = ev.run_event_stream(spark, data_dir, scratch_path(spark, "pos_stream"), glob="pos_events*.parquet")
-    return ev.delivered_events(spark, paths)
+def _stream(spark: SparkSession, data_dir: str, root: str | None) -> ev.EventStreamPaths:
+    """Deliver the events of ``data_dir`` that ``root`` has not seen yet; a new root starts from the beginning."""
+    return ev.run_event_stream(spark, data_dir, root or scratch_path(spark, "pos_stream"), glob="pos_events*.parquet")
+
+
+def _delivered(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return ev.delivered_events(spark, _stream(spark, data_dir, root))
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.deduplicated(_delivered(spark, data_dir))
 
 
-def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.late_events(_delivered(spark, data_dir))
+def stream_late_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The side table of events that came too late."""
+    return ev.stored_late_events(spark, _stream(spark, data_dir, root))
 
 
-def stream_store_revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.store_revenue_hourly(_delivered(spark, data_dir))
+def stream_store_revenue_hourly(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly revenue per store as written window by window; those still open at the end are closed."""
+    paths = _stream(spark, data_dir, root)
+    ev.close_open_windows(spark, paths)
+    return ev.stored_hourly_revenue(spark, paths)
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:

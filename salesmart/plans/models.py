@@ -83,10 +83,11 @@ def product_month_units(star: Star) -> DataFrame:
 
     Each product gets every month from its first sale to the last month in
     the data (a per-product ``sequence``, not a product x month grid).
+    1970-01-01 stands for an unknown date, so its sales belong to no month.
     """
     months = (
         star.fact_sales.select("product_id", "date_id", "sale_quantity")
-        .join(star.dim_date.select("date_id", (F.col("year_num") * 12 + F.col("month_num") - 1).alias("m")),
+        .join(star.dim_date.where("full_date <> DATE '1970-01-01'").select("date_id", (F.col("year_num") * 12 + F.col("month_num") - 1).alias("m")),
               "date_id")
         .groupBy("product_id", "m")
         .agg(F.coalesce(F.sum("sale_quantity"), F.lit(0)).cast("double").alias("units"))

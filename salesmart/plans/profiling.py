@@ -51,8 +51,7 @@ def staging_column_profile(staging: DataFrame) -> DataFrame:
     distinct = (
         _unpivot_as_text(staging, STAGING_NAMES)
         .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg()
+        .distinct()
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("distinct_count"))
     )

@@ -29,12 +29,13 @@ from salesmart.schemas import STAGING_COLUMNS, STAGING_NAMES
 FIELD_PATTERN = r'(?<![^,])("(?:[^"]++|"")*+"|[^,"]*+)'
 # One record of a whole file: quoted parts may span lines.
 RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)\n'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# Patterns end in \z: "$" would also match before a final line break.
 # Accepted date layouts: ISO and US month/day/year.
 DATE_FORMATS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
 )
 
 FIELD_COUNT = len(STAGING_COLUMNS)

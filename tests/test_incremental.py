@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from salesmart.plans import incremental as inc
+from salesmart.plans import publishing as pub
 from salesmart.plans import warehouse as wh
 
 from .fixtures import EDGE_ROWS, row, staging
@@ -47,3 +48,24 @@ def test_fact_append_extends_dimensions_and_continues_ids(spark):
     assert {r.customer_id for r in facts} == {customers["a@x"], new_customers[0].customer_id}
     assert [r.product_name for r in new["dim_product"].collect()] == ["Brush"]
     assert new["dim_seller"].count() == 0 and new["dim_store"].count() == 0
+
+
+def test_published_batches_keep_every_id_on_reruns(spark, tmp_path):
+    root = str(tmp_path)
+    clean = [row(id=1, customer_email="a@x"), row(id=2, customer_email="m@x", product_name="Ball")]
+    assert all(r.published for r in pub.warehouse_build(staging(spark, clean), root).collect())
+    a = staging(spark, [row(id=1, customer_email="k@x")])
+    b = staging(spark, [row(id=1, customer_email="k@x", product_name="Rope"), row(id=2, customer_email="c@x")])
+    inc.publish_batch(root, a, "a")
+    inc.publish_batch(root, b, "b")
+
+    def tables():
+        return {name: sorted(map(tuple, df.collect()), key=repr) for name, df in inc.read_extended_star(spark, root).tables().items()}
+
+    before = tables()
+    inc.publish_batch(root, a, "a")
+    assert tables() == before
+    star = inc.read_extended_star(spark, root)
+    assert star.fact_sales.count() == 5
+    assert star.fact_sales.join(star.dim_customer, "customer_id", "left_anti").count() == 0
+    assert star.dim_customer.groupBy("email").count().where("count > 1").count() == 0
