@@ -42,8 +42,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_ENCODED = re.compile(r"(?:[A-Za-z0-9+/_-]{16,}\r?\n)*[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
-_SIGNED = re.compile(r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
+# A run is tried from its first character only and never given back, so very long runs cost no more than others.
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+(?:\r?\n[A-Za-z0-9+/]++)*+={0,2}")
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{4,}+\.[A-Za-z0-9_-]*+")
 
 # Every pattern but the first needs a run of this many of these characters.
 _RUN = 16
@@ -126,7 +127,12 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         spans.append((m.start(), 2, m.end()))
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             spans.append((m.start(), 3, m.end()))
-    spans += [(m.start(), 3, m.end()) for m in _ENCODED.finditer(text) if is_private_key(_decoded(m[0]))]
+    for m in _ENCODED.finditer(text):
+        # The lines below may belong to the key or to the text.
+        for encoded in dict.fromkeys((m[0], m[0].split()[0])):
+            if is_private_key(_decoded(encoded)):
+                spans.append((m.start(), 3, m.start() + len(encoded)))
+                break
     spans += [(m.start(), 4, m.end()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(spans)
 
