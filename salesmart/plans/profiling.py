@@ -138,7 +138,8 @@ def natural_key_conflicts(staging: DataFrame) -> DataFrame:
     """
     parts = []
     for dim, (keys, attrs) in DIMENSION_ATTRIBUTES.items():
-        per_key = staging.groupBy(*keys).agg(
+        # Repeated combinations go first, by hashing; only what is left is sorted for the text minima.
+        per_key = staging.select(*keys, *attrs).distinct().groupBy(*keys).agg(
             F.count(F.lit(1)).alias("__rows"),
             *[agg for a in attrs for agg in (
                 F.min(a).alias(f"{a}__min"), F.max(a).alias(f"{a}__max"), F.count(a).alias(f"{a}__n"))],

@@ -4,17 +4,18 @@ Reports are defined over the *sales view*: fact rows joined on ids to their
 customer, seller, store, product and date rows, and from product to supplier
 keeping products without one.
 
-Each report first reduces the fact to one row per id it groups on (Spark
+Each report first reduces the sales to one row per key it groups on (Spark
 combines rows map-side, so a customer or product holding a large share of
-sales costs one partial row per task), and only then joins the dimension's
-descriptive columns: the join sees one row per id instead of one per sale.
+sales costs one partial row per task), and only then joins the dimension:
+no join sees one row per sale.
 Averages are rebuilt from sums and counts with the arithmetic of Spark's own
 decimal average.  Sorting puts NULL measures last and breaks ties by the id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from salesmart.functions.measures import avg2_from_parts
-from salesmart.plans.warehouse import Star
+from salesmart.plans.warehouse import ReportStar, Star
 
 # Sales-view column -> (dimension, source column) for every dimension column
 # the reports use.
@@ -92,16 +93,6 @@ def sales_view(star: Star, columns: Iterable[str] | None = None, all_dimensions:
     return view
 
 
-def _per_id(fact: DataFrame, key: str) -> DataFrame:
-    """Fact rows reduced to one row per ``key`` (combined map-side before any shuffle)."""
-    return fact.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("sale_quantity").alias("qty"),
-        F.sum("sale_total_price").alias("total"),
-        F.count("sale_total_price").alias("priced"),
-    )
-
-
 def product_sales_report(star: Star) -> DataFrame:
     """Units, revenue, rating and reviews per product, highest revenue first.
 
@@ -111,7 +102,7 @@ def product_sales_report(star: Star) -> DataFrame:
     products = star.dim_product.select("product_id", "product_name", "product_category", "product_rating",
                                        "product_reviews")
     return (
-        _per_id(star.fact_sales, "product_id").join(products, "product_id")
+        star.totals_by("product_id").join(products, "product_id")
         .select(
             "product_id", "product_name", "product_category", "product_rating", "product_reviews",
             F.col("qty").alias("total_quantity_sold"),
@@ -126,7 +117,7 @@ def product_sales_report(star: Star) -> DataFrame:
 def _people_report(star: Star, key: str, dim: DataFrame, spent: str) -> DataFrame:
     people = dim.select(key, "first_name", "last_name", "country")
     return (
-        _per_id(star.fact_sales, key).join(people, key)
+        star.totals_by(key).join(people, key)
         .select(key, "first_name", "last_name", "country", F.col("n").alias("total_orders"),
                 F.col("total").alias(spent), avg2_from_parts("total", "priced").alias("avg_check"))
         .orderBy(F.desc_nulls_last(spent), key)
@@ -147,7 +138,7 @@ def time_sales_report(star: Star) -> DataFrame:
     """Orders, units, revenue and average order value per calendar month."""
     dates = star.dim_date.select("date_id", "year_num", "month_num", "month_name")
     return (
-        _per_id(star.fact_sales, "date_id").join(dates, "date_id")
+        star.totals_by("date_id").join(dates, "date_id")
         .groupBy("year_num", "month_num", "month_name")
         .agg(F.sum("n").alias("total_orders"), F.sum("qty").alias("total_quantity"),
              F.sum("total").cast("decimal(22,2)").alias("total_revenue"), F.sum("priced").alias("priced"))
@@ -161,7 +152,7 @@ def store_sales_report(star: Star) -> DataFrame:
     """Orders, revenue and average check per store; stores sharing a name stay apart."""
     stores = star.dim_store.select("store_id", "store_name", "city", "country")
     return (
-        _per_id(star.fact_sales, "store_id").join(stores, "store_id")
+        star.totals_by("store_id").join(stores, "store_id")
         .select("store_id", "store_name", "city", "country", F.col("n").alias("total_orders"),
                 F.col("total").alias("total_revenue"), avg2_from_parts("total", "priced").alias("avg_check"))
         .orderBy(F.desc_nulls_last("total_revenue"), "store_id")
@@ -174,7 +165,7 @@ def supplier_sales_report(star: Star) -> DataFrame:
     Sales of products without a supplier form one group with NULL id.
     """
     products = star.dim_product.select("product_id", "supplier_id", "product_price")
-    per_product = _per_id(star.fact_sales, "product_id").join(products, "product_id")
+    per_product = star.totals_by("product_id").join(products, "product_id")
     per_supplier = per_product.groupBy("supplier_id").agg(
         F.sum("total").cast("decimal(22,2)").alias("total_revenue"),
         F.sum(F.col("product_price") * F.col("n")).alias("price_sum"),
@@ -194,7 +185,7 @@ def product_quality_report(star: Star) -> DataFrame:
     """Rating and reviews beside units, revenue and purchase count, best rated first."""
     products = star.dim_product.select("product_id", "product_name", "product_rating", "product_reviews")
     return (
-        _per_id(star.fact_sales, "product_id").join(products, "product_id")
+        star.totals_by("product_id").join(products, "product_id")
         .select("product_id", "product_name", "product_rating", "product_reviews",
                 F.col("qty").alias("total_quantity_sold"), F.col("total").alias("total_revenue"),
                 F.col("n").alias("times_purchased"))
@@ -234,19 +225,34 @@ def report_from_star(name: str, star: Star, all_dimensions: bool = False) -> Dat
     return builder(star)
 
 
-def with_view_as_fact(star: Star, persist: bool = False) -> Star:
+def with_view_as_fact(star: Star) -> Star:
     """The star with its fact replaced by the sales view's fact columns.
 
     The view joins every dimension once; reports built on the result see
     exactly the fact rows the view keeps.
     """
-    view = sales_view(star, [], all_dimensions=True).select(*FACT_VIEW_COLUMNS)
-    if persist:
-        view = view.persist(StorageLevel.MEMORY_AND_DISK)
     source = star.tables()
     tables = {name: source[name] for name in ("dim_customer", "dim_seller", "dim_store", "dim_supplier",
                                                "dim_product", "dim_date")}
-    return Star(**tables, fact_sales=view)
+    return Star(**tables, fact_sales=sales_view(star, [], all_dimensions=True).select(*FACT_VIEW_COLUMNS))
+
+
+@contextmanager
+def shared_view(star: Star) -> Iterator[Star]:
+    """A star for several reports that applies the sales view's joins at most once.
+
+    A stored star's view is persisted while in use.  One built from staging in
+    the same run has a parent row for every sale, so it needs no view.
+    """
+    if isinstance(star, ReportStar):
+        yield star
+        return
+    view = with_view_as_fact(star)
+    view.fact_sales.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield view
+    finally:
+        view.fact_sales.unpersist()
 
 
 def report_row_counts(reports: dict[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,9 @@ which inflates revenue; offered for compatibility with stars built that way).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +130,20 @@ class Star:
             "fact_sales": self.fact_sales,
         }
 
+    def totals_by(self, id_col: str) -> DataFrame:
+        """Sales per dimension id: rows (n), units (qty), revenue (total) and rows with a price (priced)."""
+        return sales_totals(self.fact_sales, id_col)
+
+
+def sales_totals(sales: DataFrame, *keys: str) -> DataFrame:
+    """``sales`` reduced to one row per key (combined map-side before any shuffle)."""
+    return sales.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("sale_quantity").alias("qty"),
+        F.sum("sale_total_price").alias("total"),
+        F.count("sale_total_price").alias("priced"),
+    )
+
 
 class Dimensions:
     """The six dimensions of one staging table, each built on first use.
@@ -196,6 +212,40 @@ _KEY_COLUMNS = {
 }
 
 
+# A sale matches a product variant also where both lack one of these.
+_VARIANT_COLUMNS = ("product_brand", "product_color", "product_size")
+
+
+def _id_lookup(dims: Dimensions, id_col: str) -> DataFrame:
+    """One dimension's ids beside its natural key, named as in staging."""
+    if id_col == "customer_id":
+        return dims.customer.select(id_col, F.col("email").alias("customer_email"))
+    if id_col == "seller_id":
+        return dims.seller.select(id_col, F.col("email").alias("seller_email"))
+    if id_col == "store_id":
+        return dims.store.select(id_col, "store_name", F.col("email").alias("store_email"))
+    if id_col == "product_id":
+        return product_lookup(dims.product, dims.supplier)
+    return dims.date.select(id_col, F.col("full_date").alias("sale_date"))
+
+
+def _with_id(rows: DataFrame, dims: Dimensions, id_col: str, product_match: str = FULL_KEY) -> DataFrame:
+    """``rows`` with the id their natural key stands for; rows without a key are dropped."""
+    lookup = _id_lookup(dims, id_col)
+    lookup = lookup.select(id_col, *[F.col(c).alias(f"__{c}") for c in lookup.columns if c != id_col])
+    same = [F.col(c) == F.col(f"__{c}") for c in _KEY_COLUMNS[id_col]]
+    if id_col == "product_id" and product_match == FULL_KEY:
+        same += [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in _VARIANT_COLUMNS]
+    return rows.join(lookup, same).drop(*[c for c in lookup.columns if c != id_col])
+
+
+def _with_keys(staging: DataFrame, ids: Iterable[str]) -> DataFrame:
+    """The staging rows whose natural keys for ``ids`` are complete."""
+    for key in [key for id_col in ids for key in _KEY_COLUMNS[id_col]]:
+        staging = staging.where(F.col(key).isNotNull())
+    return staging
+
+
 def resolve_keys(staging: DataFrame, dims: Dimensions, product_match: str = FULL_KEY,
                  ids: tuple[str, ...] = ALL_IDS) -> DataFrame:
     """Staging rows with dimension ids; rows with a missing key are dropped.
@@ -212,49 +262,24 @@ def resolve_keys(staging: DataFrame, dims: Dimensions, product_match: str = FULL
     wanted = set(ids)
     if product_match == NAME_SUPPLIER:
         wanted.add("product_id")
-    s = staging.select(
+    rows = _with_keys(staging.select(
         "id", "customer_email", "seller_email", "store_name", "store_email", "supplier_email", "product_name",
-        "product_brand", "product_color", "product_size", "sale_date", "sale_customer_id", "sale_seller_id",
-        "sale_product_id", "sale_quantity", "sale_total_price",
-    )
+        *_VARIANT_COLUMNS, "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity",
+        "sale_total_price",
+    ), ALL_IDS)
     for id_col in ALL_IDS:
-        if id_col not in wanted:
-            for key in _KEY_COLUMNS[id_col]:
-                s = s.where(F.col(key).isNotNull())
-    s = s.alias("s")
-    joined = s
-    if "customer_id" in wanted:
-        customers = dims.customer.select(F.col("email").alias("c_email"), "customer_id")
-        joined = joined.join(customers, F.col("s.customer_email") == F.col("c_email"))
-    if "seller_id" in wanted:
-        sellers = dims.seller.select(F.col("email").alias("se_email"), "seller_id")
-        joined = joined.join(sellers, F.col("s.seller_email") == F.col("se_email"))
-    if "store_id" in wanted:
-        stores = dims.store.select(F.col("store_name").alias("st_name"), F.col("email").alias("st_email"), "store_id")
-        joined = joined.join(
-            stores, (F.col("s.store_name") == F.col("st_name")) & (F.col("s.store_email") == F.col("st_email"))
-        )
-    if "product_id" in wanted:
-        products = product_lookup(dims.product, dims.supplier).alias("p")
-        cond = (F.col("s.product_name") == F.col("p.product_name")) & (
-            F.col("s.supplier_email") == F.col("p.supplier_email")
-        )
-        if product_match == FULL_KEY:
-            for c in ("product_brand", "product_color", "product_size"):
-                cond = cond & F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}"))
-        joined = joined.join(products, cond)
-    if "date_id" in wanted:
-        dates = dims.date.select(F.col("full_date").alias("d_date"), "date_id")
-        joined = joined.join(dates, F.col("s.sale_date") == F.col("d_date"))
-    id_cols = [F.col(c) if c in wanted else F.lit(None).cast("bigint").alias(c) for c in ALL_IDS]
-    return joined.select(
-        F.col("s.id").alias("source_row_id"),
-        *id_cols,
-        F.col("s.sale_customer_id").alias("sale_customer_source_id"),
-        F.col("s.sale_seller_id").alias("sale_seller_source_id"),
-        F.col("s.sale_product_id").alias("sale_product_source_id"),
-        F.col("s.sale_quantity").alias("sale_quantity"),
-        F.col("s.sale_total_price").alias("sale_total_price"),
+        if id_col in wanted:
+            rows = _with_id(rows, dims, id_col, product_match)
+        else:
+            rows = rows.withColumn(id_col, F.lit(None).cast("bigint"))
+    return rows.select(
+        F.col("id").alias("source_row_id"),
+        *ALL_IDS,
+        F.col("sale_customer_id").alias("sale_customer_source_id"),
+        F.col("sale_seller_id").alias("sale_seller_source_id"),
+        F.col("sale_product_id").alias("sale_product_source_id"),
+        "sale_quantity",
+        "sale_total_price",
     )
 
 
@@ -281,15 +306,29 @@ def build_star(staging: DataFrame, product_match: str = FULL_KEY) -> Star:
 
 
 class ReportStar(Star):
-    """A star for reporting whose dimensions are built only when used.
+    """A star for reporting whose tables are built only when used.
 
     Fact rows carry no ``fact_sale_id`` (reports only count them, so the one
     full sort of the largest table is skipped) and only the ids in ``ids``.
     """
 
     def __init__(self, staging: DataFrame, ids: tuple[str, ...] = ALL_IDS, product_match: str = FULL_KEY):
+        self._staging = staging
         self._dims = build_dimensions(staging)
-        self._fact = resolve_keys(staging, self._dims, product_match, ids)
+        self._ids = ids
+        self._product_match = product_match
+
+    def totals_by(self, id_col: str) -> DataFrame:
+        """As for any star, but added up per natural key first: the id lookup sees one row per key, not per sale."""
+        if self._product_match != FULL_KEY:
+            return super().totals_by(id_col)
+        keys = _KEY_COLUMNS[id_col] + (_VARIANT_COLUMNS if id_col == "product_id" else ())
+        totals = sales_totals(_with_keys(self._staging, ALL_IDS), *keys)
+        return _with_id(totals, self._dims, id_col).drop(*keys)
+
+    @cached_property
+    def _fact(self) -> DataFrame:
+        return resolve_keys(self._staging, self._dims, self._product_match, self._ids)
 
     dim_customer = property(lambda self: self._dims.customer)
     dim_seller = property(lambda self: self._dims.seller)
@@ -304,9 +343,8 @@ class ReportStar(Star):
             "dim_customer": "customer", "dim_seller": "seller", "dim_store": "store",
             "dim_supplier": "supplier", "dim_product": "product", "dim_date": "date",
         }
-        out = _LazyTables({name: (lambda attr=attr: getattr(self._dims, attr)) for name, attr in lazy.items()})
-        out.put("fact_sales", self._fact)
-        return out
+        builders = {name: (lambda attr=attr: getattr(self._dims, attr)) for name, attr in lazy.items()}
+        return _LazyTables({**builders, "fact_sales": lambda: self._fact})
 
 
 class _LazyTables(dict):
@@ -316,9 +354,6 @@ class _LazyTables(dict):
         super().__init__()
         self._builders = builders
 
-    def put(self, name, df):
-        dict.__setitem__(self, name, df)
-
     def __missing__(self, name):
         df = self._builders[name]()
         dict.__setitem__(self, name, df)
