@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schemas import STAGING_COLUMNS, STAGING_NAMES
+from salesmart.session import checkpoint_root
 
 # One CSV field: a quoted field (doubled quotes inside) or a run without
 # commas and quotes, starting at the record start or right after a comma.
@@ -92,9 +93,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     The work is staged in three projections (split, convert, collect
     findings) so each stays small enough for generated code.
     """
-    first = Window.partitionBy("file_name")
-    data = records.withColumn("__first", F.min("record_no").over(first)).where(
-        F.col("record_no") != F.col("__first"))
+    # One small row per file finds the headers; records are parsed where they lie, however large a file is.
+    headers = records.groupBy(F.col("file_name").alias("__file")).agg(F.min("record_no").alias("__first"))
+    is_header = F.col("file_name").eqNullSafe(F.col("__file")) & (F.col("record_no") == F.col("__first"))
+    data = records.where(F.col("record_no").isNotNull()).join(headers, is_header, "left_anti")
     fields = F.regexp_extract_all(F.col("record"), F.lit(FIELD_PATTERN), 1)
     split = data.select("file_name", "record_no", "record", fields.alias("__f"))
     well_formed = F.array_join("__f", ",") == F.col("record")
@@ -153,15 +155,13 @@ def load_export_files(records: DataFrame) -> DataFrame:
     """Typed staging rows of every file whose records are all valid.
 
     Rows keep ``file_name`` and ``record_no``; repeated records are kept.
-    A file's verdict is a window over its own records, sharing the
-    partitioning by file that header detection already made; a filter on
-    the per-record verdict would be pushed below the conversions and
-    repeat them for every reference.
+    Parsed rows are stored once, since both the bad files and the rows to
+    keep are read from them.
     """
-    parsed = parse_records(records)
-    verdict = F.max("bad").over(Window.partitionBy("file_name"))
-    return parsed.withColumn("__file_bad", verdict).where(~F.col("__file_bad")).select(
-        *STAGING_NAMES, "file_name", "record_no")
+    checkpoint_root(records.sparkSession)
+    parsed = parse_records(records).select(*STAGING_NAMES, "file_name", "record_no", "bad").checkpoint()
+    bad_files = parsed.where("bad").select(F.col("file_name").alias("__file")).distinct()
+    return parsed.join(bad_files, F.col("file_name").eqNullSafe(F.col("__file")), "left_anti").drop("bad")
 
 
 def reload_staging(records: DataFrame, target: str) -> DataFrame:
