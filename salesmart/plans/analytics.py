@@ -169,12 +169,12 @@ def customer_rfm(star: Star) -> DataFrame:
         F.max("full_date").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("spend").cast("decimal(22,2)").alias("monetary"),
-    )
+    ).checkpoint()
     as_of = per_customer.agg(F.max("last_purchase")).first()[0]
     base = per_customer.select(
         "customer_id", "last_purchase", F.datediff(F.lit(as_of), "last_purchase").alias("recency_days"),
         "frequency", "monetary",
-    ).checkpoint(eager=True)
+    )
     n = F.lit(base.count())
 
     def score(order: list, name: str) -> DataFrame:

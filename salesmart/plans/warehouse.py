@@ -324,7 +324,7 @@ class ReportStar(Star):
             return super().totals_by(id_col)
         keys = _KEY_COLUMNS[id_col] + (_VARIANT_COLUMNS if id_col == "product_id" else ())
         totals = sales_totals(_with_keys(self._staging, ALL_IDS), *keys)
-        return _with_id(totals, self._dims, id_col).drop(*keys)
+        return _with_id(totals, self._dims, id_col).select(id_col, "n", "qty", "total", "priced")
 
     @cached_property
     def _fact(self) -> DataFrame:

@@ -116,3 +116,16 @@ def test_report_row_counts_on_empty_input(spark):
     s = wh.ReportStar(empty)
     counts = rp.report_row_counts({name: rp.report_from_star(name, s) for name in rp.REPORTS}).collect()
     assert [(r.report_name, r.rows) for r in counts] == [(name, 0) for name in rp.REPORTS]
+
+
+@pytest.mark.parametrize("id_col", wh.ALL_IDS)
+def test_totals_per_natural_key_equal_those_of_the_fact(edge, id_col):
+    by_key = wh.ReportStar(edge).totals_by(id_col).collect()
+    by_sale = wh.build_star(edge).totals_by(id_col).collect()
+    assert sorted(map(tuple, by_key)) == sorted(map(tuple, by_sale))
+
+
+def test_reports_do_not_look_up_ids_sale_by_sale(edge, monkeypatch):
+    monkeypatch.setattr(wh, "resolve_keys", None)
+    star = wh.ReportStar(edge)
+    assert all(rp.report_from_star(name, star).columns for name in rp.REPORTS)
