@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +28,6 @@ from salesmart.session import checkpoint_root
 # commas and quotes, starting at the record start or right after a comma.
 # Possessive quantifiers keep the JVM matcher from recursing per character.
 FIELD_PATTERN = r'(?<![^,])("(?:[^"]++|"")*+"|[^,"]*+)'
-# One record of a whole file: quoted parts may span lines.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)\n'
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Patterns end in \z: "$" would also match before a final line break.
@@ -42,20 +40,40 @@ DATE_FORMATS = (
 FIELD_COUNT = len(STAGING_COLUMNS)
 
 
+def file_path_name() -> Column:
+    """The path of the file a row was read from, with spaces and other characters as they are on disk."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Raw records of CSV files: (file_name, record_no, record).
 
-    Each file is read whole (export files are small; records may span lines)
-    and cut into records at newlines outside quotes; ``\\r\\n`` endings are
-    accepted.  Files are read in parallel, one task per file.
+    A line starts a record unless a quote is still open before it; lines that
+    belong together are joined again by newlines, and ``\\r\\n`` endings are
+    accepted.  Files are read in blocks, many tasks to a large file: open
+    quotes and records are counted inside each block, then carried over from
+    block to block.  A quote that is never closed makes the rest of its file
+    one malformed record.
     """
-    files = spark.read.text(list(paths), wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("text"))
-    text = F.regexp_replace(F.col("text"), "\r\n", "\n")
-    text = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
-    records = files.select(
-        "file_name", F.posexplode(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)).alias("pos", "record"))
-    return records.select("file_name", (F.col("pos") + 1).cast("bigint").alias("record_no"), "record")
+    text = F.regexp_replace("value", r"\r\z", "")
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        file_path_name().alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), text.alias("text"),
+        F.regexp_count("value", F.lit('"')).alias("quotes"))
+    in_block = Window.partitionBy("file_name", "block").orderBy("line")
+    lines = lines.withColumn("odd", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
+    # One row per block of a file.
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.sum("quotes").alias("quotes"), F.count_if(F.col("odd") == 0).alias("even_lines"),
+        F.count_if(F.col("odd") == 1).alias("odd_lines"))
+    blocks = blocks.withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    starts = F.when(F.col("open") == 0, F.col("even_lines")).otherwise(F.col("odd_lines"))
+    blocks = blocks.select("file_name", "block", "open", F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.join(blocks, ["file_name", "block"]).withColumn(
+        "record_no", F.col("before") + F.count_if(F.col("odd") == F.col("open")).over(in_block))
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    return numbered.groupBy("file_name", "record_no").agg(F.array_join(parts["text"], "\n").alias("record"))
 
 
 def _unquote(raw: Column) -> Column:
