@@ -102,12 +102,18 @@ def seller_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report("seller_sales_report", spark, data_dir)
 
 
-def report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_row_counts(spark: SparkSession, data_dir: str, reports_path: str | None = None) -> DataFrame:
+    """Rows per report: of those stored in ``reports_path``, or else of new ones."""
+    if reports_path:
+        return rp.report_row_counts(pub.read_reports(spark, reports_path))
     star = wh.ReportStar(read_staging(spark, data_dir))
     return rp.report_row_counts({name: rp.report_from_star(name, star) for name in rp.REPORTS})
 
 
-def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_revenue(spark: SparkSession, data_dir: str, reports_path: str | None = None) -> DataFrame:
+    """The ten products with most revenue, from the product report stored in ``reports_path`` or a new one."""
+    if reports_path:
+        return rp.top_products_by_revenue(pub.read_reports(spark, reports_path)["product_sales_report"])
     return rp.top_products_by_revenue(product_sales_report(spark, data_dir))
 
 
@@ -253,6 +259,20 @@ def reports_build(spark: SparkSession, data_dir: str, target: str | None = None,
     return pub.reports_build(star, target or scratch_path(spark, "reports"))
 
 
+def sales_mart_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish star, reports and quarantined sales in ``target``, or a new folder below the checkpoint folder."""
+    return pub.sales_mart_publish(read_staging(spark, data_dir), target or scratch_path(spark, "sales_mart"))
+
+
+def fact_report_consistency(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the star and its reports in ``target``, then compare the stored reports with the stored fact."""
+    target = target or scratch_path(spark, "consistency")
+    pub.store_star(wh.build_star(read_staging(spark, data_dir)).tables(), target)
+    star = pub.read_star(spark, target)
+    pub.reports_build(star, target)
+    return rp.fact_report_consistency(star, pub.read_reports(spark, target))
+
+
 def fact_clustered_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     return pub.fact_clustered_export(fact_sales(spark, data_dir), target or scratch_path(spark, "fact_sales"))
 
@@ -284,6 +304,21 @@ def stream_store_revenue_hourly(spark: SparkSession, data_dir: str, root: str |
     return ev.stored_hourly_revenue(spark, paths)
 
 
+def stream_hourly_windows_emitted(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly revenue per store of the windows that have closed, with the time each closed."""
+    return ev.closed_hourly_revenue(spark, _stream(spark, data_dir, root))
+
+
+def stream_revenue_restatements(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How each day's revenue grew as late events arrived."""
+    return ev.revenue_restatements(_delivered(spark, data_dir, root))
+
+
+def stream_customer_as_of_sale(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each streamed sale with the customer's country and postal code on the day of sale."""
+    return ev.customer_as_of_sale(_delivered(spark, data_dir, root), customer_history_scd2(spark, data_dir))
+
+
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.customer_spend(_delivered(spark, data_dir))
 

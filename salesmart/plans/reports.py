@@ -264,6 +264,57 @@ def report_row_counts(reports: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionAll, parts)
 
 
+# Report name -> (its revenue column, its column counting sales if any).
+REPORT_TOTALS = {
+    "product_sales_report": ("total_revenue", None),
+    "customer_sales_report": ("total_spent", "total_orders"),
+    "time_sales_report": ("total_revenue", "total_orders"),
+    "store_sales_report": ("total_revenue", "total_orders"),
+    "supplier_sales_report": ("total_revenue", None),
+    "product_quality_report": ("total_revenue", "times_purchased"),
+}
+
+
+def revenue_sum(column: str) -> F.Column:
+    """The sum of a money column, 0.00 if there is nothing to add."""
+    return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(22,2)")
+
+
+def fact_report_consistency(star: Star, reports: dict[str, DataFrame]) -> DataFrame:
+    """Rows, revenue and sales of each report beside those of the fact, and whether they agree.
+
+    A report should have one row per product, customer, store, supplier or
+    calendar month that the fact has sales of, and lose or double no sale.
+    """
+    fact = star.fact_sales
+    fact_revenue, fact_rows = fact.agg(revenue_sum("sale_total_price"), F.count(F.lit(1))).first()
+    products = fact.select("product_id").distinct()
+    months = fact.select("date_id").distinct().join(star.dim_date, "date_id").select("year_num", "month_num")
+    entities = {
+        "product_sales_report": products,
+        "customer_sales_report": fact.select("customer_id"),
+        "time_sales_report": months,
+        "store_sales_report": fact.select("store_id"),
+        "supplier_sales_report": products.join(star.dim_product, "product_id").select("supplier_id"),
+        "product_quality_report": products,
+    }
+    expected = report_row_counts({name: keys.distinct() for name, keys in entities.items()})
+    found = reduce(DataFrame.unionAll, [
+        reports[name].agg(
+            F.count(F.lit(1)).alias("report_rows"), revenue_sum(revenue).alias("report_revenue"),
+            (F.coalesce(F.sum(sales), F.lit(0)) if sales else F.lit(None)).cast("bigint").alias("report_sales"),
+        ).select(F.lit(name).alias("report_name"), "*")
+        for name, (revenue, sales) in REPORT_TOTALS.items()
+    ])
+    return found.join(expected.withColumnRenamed("rows", "expected_rows"), "report_name").select(
+        "report_name", "report_rows", "expected_rows", "report_revenue",
+        F.lit(fact_revenue).cast("decimal(22,2)").alias("fact_revenue"),
+        "report_sales", F.lit(fact_rows).cast("bigint").alias("fact_rows"),
+    ).withColumn("consistent", (F.col("report_rows") == F.col("expected_rows"))
+                 & (F.col("report_revenue") == F.col("fact_revenue"))
+                 & F.coalesce(F.col("report_sales") == F.col("fact_rows"), F.lit(True)))
+
+
 def top_products_by_revenue(product_report: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with most revenue: name, revenue and units (names may repeat)."""
     return (
