@@ -412,7 +412,7 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- tables and views ---------------------------------------------------------------------
 
-def join_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined sales view: each fact row with its dimension attributes."""
-    star = wh.ReportStar(read_staging(spark, data_dir))
-    return rp.sales_view(star, None, all_dimensions=True)
+def join_star_view(spark: SparkSession, data_dir: str, star_path: str | None = None) -> DataFrame:
+    """The joined sales view: each fact row with its dimension attributes, from the star stored in ``star_path`` or a new one."""
+    star = pub.read_star(spark, star_path) if star_path else wh.ReportStar(read_staging(spark, data_dir))
+    return rp.sales_view(star).select(*rp.FACT_VIEW_COLUMNS, *rp.VIEW_COLUMNS)

@@ -168,3 +168,25 @@ def test_reading_csv_files_matches_records(spark, tmp_path):
     got = [(r.record_no, r.record) for r in records.orderBy("record_no").collect()]
     assert got == [(1, HEADER), (2, GOOD), (3, GOOD)]
     assert ex.load_export_files(records).count() == 2
+
+
+def test_records_of_files_read_in_many_blocks(spark, tmp_path):
+    """Made-up records, many of them spanning lines, in files cut into blocks of a few bytes."""
+    records = {
+        "a (1)+b.csv": ["x,y"] + [f'{i},"first ""{i}""\n\nthird, line"' if i % 3 else f"{i},plain" for i in range(60)],
+        "no final newline.csv": ["x,y", '1,"é\n"', "", "2,"],
+        "empty.csv": [],
+    }
+    for name, rows in records.items():
+        text = "\n".join(rows) + ("\n" if name.startswith("a") else "")
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="\r\n" if name.startswith("a") else "\n")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for size in ("64", before):
+            spark.conf.set(setting, size)
+            read = ex.read_export_files(spark, [str(tmp_path)])
+            got = {(r.file_name.rsplit("/", 1)[1], r.record_no): r.record for r in read.collect()}
+            assert got == {(name, i): row for name, rows in records.items() for i, row in enumerate(rows, 1)}
+    finally:
+        spark.conf.set(setting, before)
