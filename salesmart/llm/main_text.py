@@ -6,7 +6,10 @@ links: blocks whose text is mostly links weigh little.  The main text is the
 subtree whose direct blocks have the largest sum of densities.  The lowest
 density on the way from there up to the body is the threshold: an ancestor
 takes over when another of its blocks is at least that dense, so an article in
-several sections stays whole, as does anything in an ``article`` element.
+several sections stays whole, as does anything in an ``article`` element.  The
+body also holds the rest of the page, so it never takes over: it adds its
+blocks from the first to the last dense one, without lists of links.  Headings
+above the main text belong to it.
 
 Elements that are never main text are left out by their name or role: menus,
 page headers, footers, side bars, notices, adverts, forms, scripts, styles and
@@ -23,6 +26,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import deque
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -40,6 +44,7 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe template svg select".split())
 _NEVER = frozenset("nav footer aside form menu dialog button head".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Words in a class, id or role that mark parts other than the main text.
@@ -161,21 +166,55 @@ def _weigh(blocks: list[_Block]) -> None:
             block.density = chars / tags * max(0.0, math.log(max(1.0, chars / links * tags / max(1, block.link_tags)), base))
 
 
-def _main_block(root: _Block) -> _Block:
+def _is_links(piece: str | _Block) -> bool:
+    return isinstance(piece, _Block) and 2 * piece.link_chars > piece.chars
+
+
+def _with_headings(pieces: list[str | _Block], first: int) -> int:
+    """Where the nearest headings above piece ``first`` begin, if no list of links comes between; else ``first``."""
+    start = first
+    for i in range(first - 1, -1, -1):
+        piece = pieces[i]
+        if isinstance(piece, str) or piece.dropped:
+            continue
+        if piece.tag in _HEADINGS:
+            start = i
+        elif start < first or _is_links(piece):
+            break
+    return start
+
+
+def _main_pieces(root: _Block) -> deque[str | _Block]:
+    """The texts and blocks that make up the main text, in page order."""
     blocks = _in_order(root)
     _weigh(blocks)
     best = max(blocks, key=lambda b: sum(child.density for child in b.children))
     if not best.children:
         best = max(blocks, key=lambda b: b.density)
     path = [best]
-    while path[-1].parent and path[-1].parent.tag not in ("body", "html"):
+    while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(block.density for block in path)
-    chosen = best
+    lowest = min(block.density for block in path)
+    threshold = min((block.density for block in path if block.tag not in ("body", "html")), default=lowest)
+    chosen: deque[str | _Block] = deque([best])
     for below, block in zip(path, path[1:]):
-        others = (child for child in block.children if child is not below and not child.dropped)
-        if block.tag in ("article", "main") or any(child.density >= threshold for child in others):
-            chosen = block
+        is_page = block.tag in ("body", "html")
+        least = lowest if is_page else threshold
+        at, dense = 0, []
+        for i, piece in enumerate(block.pieces):
+            if piece is below:
+                at = i
+            elif isinstance(piece, _Block) and not piece.dropped and piece.density >= least:
+                dense.append(i)
+        if block.tag in ("article", "main") or (dense and not is_page):
+            chosen = deque([block])
+            continue
+        first, last = min([at, *dense]), max([at, *dense])
+        wanted = {at, *dense}
+        first = _with_headings(block.pieces, first)
+        around = [(i, piece) for i, piece in enumerate(block.pieces[first : last + 1], first) if i in wanted or not _is_links(piece)]
+        chosen.extendleft(piece for i, piece in reversed(around) if i < at)
+        chosen.extend(piece for i, piece in around if i > at)
     return chosen
 
 
@@ -189,7 +228,7 @@ def extract_main_text(page: str) -> str:
             texts.append(text)
         line.clear()
 
-    todo: list[str | _Block | None] = [_main_block(_read(page))]
+    todo: list[str | _Block | None] = list(reversed(_main_pieces(_read(page))))
     while todo:
         piece = todo.pop()
         if isinstance(piece, str):

@@ -129,3 +129,14 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "plain text"), (4, "u", "<p>" * 5000 + "deep")], "page_id long, url string, html string")
     assert {(r.page_id, r.text, r.n_chars) for r in page_texts(pages).collect()} == {(1, "", 0), (2, "", 0), (3, "plain text", 10), (4, "deep", 4)}
     assert extract_main_text("<div>" * 20_000 + "deep &nbsp; text") == "deep text"
+
+
+def test_main_text_takes_in_all_sections_under_the_body():
+    sections = [[f"{name}{i} " + "made-up text " * 15 for i in range(4)] for name in "ab"]
+    one, two = ("<section>" + "".join(f"<p>{p}</p>" for p in section) + "</section>" for section in sections)
+    want = [" ".join(p.split()) for section in sections for p in section]
+    links = "<ul>" + '<li><a href="x">Another page</a></li>' * 5 + "</ul>"
+    assert extract_main_text(f"<body>{links}{one}{two}{links}</body>").split("\n\n") == want
+    assert extract_main_text(f"{one}<p>Between.</p>{links}{two}").split("\n\n") == [*want[:4], "Between.", *want[4:]]
+    for page in (f"<body>{links}<h1>Title</h1>{one}{links}</body>", f"<body><div><h1>Title</h1><div>{one}</div></div>{links}</body>"):
+        assert extract_main_text(page).split("\n\n") == ["Title", *want[:4]]
