@@ -116,6 +116,8 @@ def _read(page: str) -> _Block:
                         del inline[i:]
                         break
                 links = sum(name == "a" for name, _ in inline)
+        elif tag == "svg" and token[3].endswith("/"):
+            continue  # the only one of these elements that can close itself
         elif tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else length

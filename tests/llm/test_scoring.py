@@ -140,3 +140,8 @@ def test_main_text_takes_in_all_sections_under_the_body():
     assert extract_main_text(f"{one}<p>Between.</p>{links}{two}").split("\n\n") == [*want[:4], "Between.", *want[4:]]
     for page in (f"<body>{links}<h1>Title</h1>{one}{links}</body>", f"<body><div><h1>Title</h1><div>{one}</div></div>{links}</body>"):
         assert extract_main_text(page).split("\n\n") == ["Title", *want[:4]]
+
+
+def test_main_text_goes_on_after_a_self_closing_icon():
+    article = "<article><p>Made-up text <svg class='share'/>around an icon.</p><svg><text>No</text></svg><p>The end.</p></article>"
+    assert extract_main_text(f'<body><svg class="icon" />{article}').split("\n\n") == ["Made-up text around an icon.", "The end."]
