@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -36,6 +37,12 @@ CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
+# The split pattern fails on about a million white-space characters in a row, so long runs are cut out where it would
+# cut them: before the last character if more text follows.  Python alone takes U+001C to U+001F for white space.
+_SPACE = r"[^\S\x1c-\x1f]"
+LONG_RUN = 100_000
+_LONG_SPACE = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG_RUN},}}(?={_SPACE}|{re.escape(END_OF_TEXT)}|\Z)")
+
 
 @functools.lru_cache(maxsize=2)
 def token_counter(path: str) -> Callable[[str], int]:
@@ -45,10 +52,19 @@ def token_counter(path: str) -> Callable[[str], int]:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding(
-            path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1}
+        special = {END_OF_TEXT: max(ranks.values()) + 1}
+        encoding, spaces = (
+            tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special) for pattern in (SPLIT_PATTERN, r"\s+")
         )
-        return lambda text: len(encoding.encode(text, allowed_special="all"))
+
+        def count(text: str) -> int:
+            total, at = 0, 0
+            for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+                total += len(encoding.encode(text[at : run.start()], allowed_special="all")) + len(spaces.encode(run[0]))
+                at = run.end()
+            return total + len(encoding.encode(text[at:], allowed_special="all"))
+
+        return count
     if path.endswith(".model"):
         import sentencepiece
 

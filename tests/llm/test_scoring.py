@@ -100,6 +100,13 @@ def test_both_libraries_count_alike(vocabularies):
         assert fast(text) == plain(text), repr(text)
 
 
+def test_very_long_white_space_is_counted(vocabularies):
+    fast, plain = (token_counter(os.path.join(vocabularies, f"byte_bpe_50k.{kind}")) for kind in ("tiktoken", "json"))
+    spaces = " " * 1_200_000
+    for text in (spaces, f"a{spaces}b{spaces}", f"{spaces}\n!", f"\x1c{spaces}<|endoftext|>{spaces}\x1c", "a" + "\n" * 1_200_001 + "'ll"):
+        assert fast(text) == plain(text)
+
+
 def test_stored_counts_are_used_and_missing_ones_added(spark, tmp_path, vocabularies):
     path = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
     cache = str(tmp_path / "cache")
