@@ -13,6 +13,10 @@ every pair of terms present.  That lets a pair, such as an insult and the
 group it is aimed at, count for more (or less) than its parts.  The sum over
 all pairs costs no more than one pass over the terms.
 
+Terms worth nothing by themselves still take part in pairs if they are toxic
+beside another term.  Such pairs are looked for in the toxic training rows that
+the machine misses without them; if there are any, it learns again with them.
+
 A null or empty text has no terms and gets the score of the bare bias.
 Repeated rows are scored alike; other columns are not read.
 """
@@ -33,6 +37,7 @@ from salesmart.llm.word_hashes import PUNCTUATION, HashedTexts, hashed_runs, mix
 BITS = 20
 STEMS = (4, 5)  # bytes from the start of a word
 THRESHOLD, LARGEST = 3.0, 7.0  # z-scores worth nothing and worth most
+PAIR_ROWS, PAIR_THRESHOLD = 8, 7.0  # missed documents with a pair, and its z-score, at least
 SAMPLE_ROWS = 10_000  # labelled documents to learn from, at most
 FOLDS, HELD_OUT_FOLD = 3, 1
 TOXIC = 0.7
@@ -73,34 +78,89 @@ def _term_values(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarr
     return np.sign(z) * np.clip((np.abs(z) - THRESHOLD) / (LARGEST - THRESHOLD), 0, 1)
 
 
-def fit_toxicity(examples: list[tuple[int, np.ndarray, np.ndarray]], size: int = 4, epochs: int = 8, rate: float = 0.1) -> ToxicityModel:
-    """Learn from (label, terms, unused) triples by stochastic gradient descent with a step size per term."""
-    random = np.random.default_rng(7)
+def _paired_terms(examples: list[tuple[int, np.ndarray, np.ndarray]], value: np.ndarray) -> np.ndarray:
+    """The terms without a value that go with label 1 far more surely beside another term than either does alone."""
+    toxic = [terms for label, terms, _ in examples if label]
+    rows = np.bincount(np.concatenate([np.zeros(0, np.int32), *toxic]), minlength=1 << BITS)
+    common = np.flatnonzero(rows >= PAIR_ROWS)
+    place = np.full(1 << BITS, -1, np.int32)
+    place[common] = np.arange(len(common))
+    together = np.zeros((len(toxic), len(common)), np.float32)
+    for i, terms in enumerate(toxic):
+        together[i, place[terms[place[terms] >= 0]]] = 1
+    # One bit per document, to count the documents with both terms of a pair.
+    seen = np.zeros((len(common), -(-len(examples) // 64) * 8), np.uint8)
+    for i, (_, terms, _) in enumerate(examples):
+        seen[place[terms[place[terms] >= 0]], i >> 3] |= 1 << (i & 7)
+    seen = seen.view(np.uint64)
+    documents = np.bitwise_count(seen).sum(axis=1, dtype=np.int64)
+    own = rows[common] / np.maximum(1, documents)
+    rate, found = len(toxic) / max(1, len(examples)), np.zeros(len(common), bool)
+    plain = np.flatnonzero(value[common] == 0)
+    for at in range(0, len(plain), 256):
+        left = plain[at : at + 256]
+        both = together[:, left].T @ together
+        chance = np.outer(documents[left] / len(examples), documents * rate)
+        a, b = np.nonzero((both >= PAIR_ROWS) & (both - chance >= 4 * np.sqrt(chance + 0.25)))
+        both, a = both[a, b], left[a]
+        for some in range(0, len(a), 1 << 14):
+            x, y, hits = a[some : some + (1 << 14)], b[some : some + (1 << 14)], both[some : some + (1 << 14)]
+            n = np.bitwise_count(seen[x] & seen[y]).sum(axis=1, dtype=np.int64)
+            expected = np.maximum(rate, np.maximum(own[x], own[y]))
+            telling = hits - expected * n >= PAIR_THRESHOLD * np.sqrt(expected * (1 - expected) * n + 0.25)
+            found[x[telling]] = found[y[telling]] = True
+    return common[found & (value[common] == 0)]
+
+
+def fit_toxicity(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> ToxicityModel:
+    """Learn from (label, terms, unused) triples."""
     value = _term_values(examples)
+    model = _descend(examples, value, value)
+    unexplained = [example for example in examples if not example[0] or _probability(model, example[1]) < TOXIC]
+    paired = _paired_terms(unexplained, value)
+    if not len(paired):
+        return model
+    in_pairs = value.copy()
+    in_pairs[paired] = 1
+    return _descend(examples, value, in_pairs)
+
+
+def _probability(model: ToxicityModel, terms: np.ndarray) -> float:
+    own = model.vectors[terms]
+    total = own.sum(axis=0)
+    score = model.bias + model.weights[terms].sum() + 0.5 * (total @ total - (own * own).sum())
+    return 1 / (1 + np.exp(-np.clip(score, -40, 40)))
+
+
+def _descend(
+    examples: list[tuple[int, np.ndarray, np.ndarray]], value: np.ndarray, in_pairs: np.ndarray, size: int = 4, epochs: int = 8, rate: float = 0.1
+) -> ToxicityModel:
+    """Stochastic gradient descent with a step size per term; terms have one value by themselves and one in pairs."""
+    random = np.random.default_rng(7)
     weights, vectors, bias = np.ones(1 << BITS), random.normal(0, 0.01, (1 << BITS, size)), -2.0
     weight_sum, vector_sum, bias_sum = np.ones(1 << BITS), np.ones(1 << BITS), 1.0
-    telling = [(label, terms[value[terms] != 0]) for label, terms, _ in examples]
+    telling = [(label, terms[in_pairs[terms] != 0]) for label, terms, _ in examples]
     for at in (i for _ in range(epochs) for i in random.permutation(len(telling))):
         label, terms = telling[at]
-        x = value[terms]
-        scaled = vectors[terms] * x[:, None]
+        x, beside = value[terms], in_pairs[terms][:, None]
+        scaled = vectors[terms] * beside
         total = scaled.sum(axis=0)
         score = bias + weights[terms] @ x + 0.5 * (total @ total - (scaled * scaled).sum())
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - label
         step = error * x
         weight_sum[terms] += step * step
         weights[terms] -= rate / np.sqrt(weight_sum[terms]) * step
-        pull = step[:, None] * (total - scaled)
+        pull = error * beside * (total - scaled)
         vector_sum[terms] += (pull * pull).mean(axis=1)
         vectors[terms] -= (rate / np.sqrt(vector_sum[terms]))[:, None] * pull
         bias_sum += error * error
         bias -= rate / np.sqrt(bias_sum) * error
-    return ToxicityModel(weights * value, vectors * value[:, None], bias)
+    return ToxicityModel(weights * value, vectors * in_pairs[:, None], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a column ``toxicity_score``, the probability of label 1 (0 to 1)."""
-    telling = np.flatnonzero(model.weights)
+    telling = np.flatnonzero((model.weights != 0) | model.vectors.any(axis=1))
     # Only terms with a value are sent: 2**BITS at most, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast((telling, model.weights[telling], model.vectors[telling], model.bias))
 

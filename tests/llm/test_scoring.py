@@ -7,13 +7,14 @@ import json
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from salesmart.llm.main_text import extract_main_text, page_texts
 from salesmart.llm.quality_classifier import quality_scores
 from salesmart.llm.secret_scan import find_spans, secret_report
 from salesmart.llm.token_counts import count_tokens, token_counter
-from salesmart.llm.toxicity import toxicity_scores
+from salesmart.llm.toxicity import TOXIC, _document_terms, _probability, fit_toxicity, toxicity_scores
 
 from .documents import documents, words
 
@@ -57,6 +58,21 @@ def test_toxicity_is_told_on_held_out_documents(spark):
     assert toxicity_scores(docs.limit(0), labels).count() == 0
 
 
+def test_toxicity_of_a_pair_whose_terms_are_harmless_alone():
+    def make(i):  # made-up words: toxic with both of the first two, or with the third
+        kind, own = i % 50, words(i, 20)
+        own[3] = "zorblat" if kind < 10 else own[3]
+        own[9] = "quimfolk" if kind < 1 or 10 <= kind < 19 else own[9]
+        own[5] = "grumfle" if kind > 45 else own[5]
+        return int(kind < 1 or kind > 45), " ".join(own)
+
+    labels, texts = zip(*map(make, range(3000)))
+    model = fit_toxicity([(label, terms, None) for label, (terms, _) in zip(labels, _document_terms(pa.array(texts)))])
+    others = ["zorblat table quimfolk", "zorblat table", "table quimfolk", "grumfle", "table"]
+    scores = [_probability(model, terms) for terms, _ in _document_terms(pa.array(others))]
+    assert [score >= TOXIC for score in scores] == [True, False, False, True, False]
+
+
 def _der(tag, content):
     length = len(content)
     size = bytes([length]) if length < 128 else b"\x82" + length.to_bytes(2, "big")
