@@ -10,7 +10,8 @@ Two more kinds are reported only if their structure holds after decoding:
 
 * ``key``: base64 or hexadecimal text that decodes to an encoded private key.
   Its nested lengths must add up to the last byte, and it must start as the
-  known private-key formats do.
+  known private-key formats do.  Below a ``BEGIN ... PRIVATE KEY`` line its lines
+  may be indented, or parted by spaces or written-out line breaks.
 * ``signed``: three dotted base64 parts, the first two of them JSON objects
   and the first naming a signing algorithm.
 
@@ -44,6 +45,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 # A run is tried from its first character only and never given back, so very long runs cost no more than others.
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+(?:\r?\n[A-Za-z0-9+/]++)*+={0,2}")
+# White space, a written-out line break or the backslash of a written-out slash, as in JSON.
+_BREAK = r"(?:\s|\\+[nrt]|\\(?=/))"
+_KEY_BLOCK = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----{_BREAK}*+([A-Za-z0-9+/=]++(?:{_BREAK}++[A-Za-z0-9+/=]++)*+)")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{4,}+\.[A-Za-z0-9_-]*+")
 
 # Every pattern but the first needs a run of this many of these characters.
@@ -127,7 +131,14 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
         spans.append((m.start(), 2, m.end()))
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             spans.append((m.start(), 3, m.end()))
+    blocks = [m.span(1) for m in _KEY_BLOCK.finditer(text) if is_private_key(_decoded(re.sub(_BREAK, "", m[1])))]
+    spans += [(start, 3, stop) for start, stop in blocks]
+    inside = 0  # the first block that ends after the current match begins
     for m in _ENCODED.finditer(text):
+        while inside < len(blocks) and blocks[inside][1] <= m.start():
+            inside += 1
+        if inside < len(blocks) and blocks[inside][0] < m.end():
+            continue
         # The lines below may belong to the key or to the text.
         for encoded in dict.fromkeys((m[0], m[0].split()[0])):
             if is_private_key(_decoded(encoded)):

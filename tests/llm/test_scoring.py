@@ -90,6 +90,10 @@ def test_secrets_are_confirmed_by_their_structure(spark):
     assert not find_spans(f"é {broken} end")
     lines = "\n".join(good[i : i + 64] for i in range(0, len(good), 64))
     assert find_spans(f"-----BEGIN RSA PRIVATE KEY-----\n{lines}\n-----END") == [(32, 3, 32 + len(lines))]
+    for between in ("\\n", "\\r\\n", "\n    ", " ", "\\\\n"):
+        body = between.join(good[i : i + 64] for i in range(0, len(good), 64)).replace("/", "\\/" if "\\" in between else "/")
+        text = f"-----BEGIN PRIVATE KEY-----{between}{body}{between}-----END PRIVATE KEY-----"
+        assert find_spans(text) == [(27 + len(between), 3, 27 + len(between) + len(body))]
     assert find_spans(f"{good}\nThe next line") == [(0, 3, len(good))]
     assert (1, 3, 1 + 2 * len(key)) in find_spans(f" {key.hex()} ")
     assert find_spans(f"<{signed}>") == [(1, 4, 1 + len(signed))]
