@@ -20,8 +20,10 @@ from salesmart.llm.secret_scan import secret_report
 from salesmart.llm.sequence_packing import pack_documents
 from salesmart.llm.shingle_join import Similarity, near_duplicates
 from salesmart.llm.source_mix import mix_sources, word_count
+from salesmart.llm.suffix_dedup import remove_repeats
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.toxicity import toxicity_scores
+from salesmart.llm.whitening import whiten
 from salesmart.session import scratch_path
 
 CONTEXT_TOKENS = 1024
@@ -86,3 +88,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages found elsewhere, and the hash of what is left."""
+    cut = remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whitened components of every embedding, one row each."""
+    vectors = whiten(_table(spark, data_dir, "embeddings"))
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "pair")
+    return vectors.select("vec_id", "n", "deviation", "identity_error", component).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "pair.whitened", "pair.explained", "identity_error")
