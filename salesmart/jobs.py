@@ -14,16 +14,19 @@ from salesmart.operators import quality as qc
 from salesmart.plans import analytics as an
 from salesmart.plans import exploration as xp
 from salesmart.plans import incremental as inc
+from salesmart.plans import lookups as lu
 from salesmart.plans import models as ml
 from salesmart.plans import profiling as pf
 from salesmart.plans import publishing as pub
+from salesmart.plans import report_refresh as rr
 from salesmart.plans import reports as rp
+from salesmart.plans import star_corrections as sc
 from salesmart.plans import warehouse as wh
 from salesmart.session import checkpoint_root, scratch_path
 from salesmart.streaming import events as ev
 from salesmart.sources import export_csv as ex
-from salesmart.sources.storage import recreate_tables
-from salesmart.sources.tables import read_export_records, read_staging
+from salesmart.sources.tables import read_batches, read_export_records, read_pos_events, read_staging
+from salesmart.sources.versions import VersionedTables
 
 
 def _dims(spark: SparkSession, data_dir: str) -> wh.Dimensions:
@@ -277,6 +280,13 @@ def fact_clustered_export(spark: SparkSession, data_dir: str, target: str | None
     return pub.fact_clustered_export(fact_sales(spark, data_dir), target or scratch_path(spark, "fact_sales"))
 
 
+def fact_lookups_by_any_id(spark: SparkSession, data_dir: str, target: str | None = None, fact_sale_id: int | None = None) -> DataFrame:
+    """Store the fact for lookups by any id, then find the rows like one fact row by each of its ids."""
+    target = target or scratch_path(spark, "fact_lookups")
+    lu.store_for_lookups(fact_sales(spark, data_dir), target)
+    return lu.look_up_like(spark.read.parquet(target), fact_sale_id)
+
+
 # --- event stream ----------------------------------------------------------------------
 
 def _stream(spark: SparkSession, data_dir: str, root: str | None) -> ev.EventStreamPaths:
@@ -382,9 +392,64 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.merge_customers(existing, _export_batch(spark, data_dir))
 
 
-def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = wh.build_star(read_staging(spark, data_dir))
-    return inc.append_batch(star, _export_batch(spark, data_dir))["fact_sales"]
+def fact_incremental_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the star in ``target``, then the export files as one more batch; return the fact rows it added."""
+    store = VersionedTables(spark, target or scratch_path(spark, "star"))
+    inc.publish_star(store, read_staging(spark, data_dir))
+    inc.publish_batch(store, _export_batch(spark, data_dir), "exports")
+    return store.snapshot().read("fact_sales", {"exports"})
+
+
+def _star_with_batches(spark: SparkSession, data_dir: str, target: str | None) -> VersionedTables:
+    """The star below ``target``, or a new one, brought up to date with all export batches."""
+    store = VersionedTables(spark, target or scratch_path(spark, "star"))
+    inc.publish_batches(store, read_staging(spark, data_dir), read_batches(spark, data_dir))
+    return store
+
+
+def star_reload_incremental_batches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every row of the star after all batches, with the batch that added it."""
+    return inc.star_rows(_star_with_batches(spark, data_dir, target).snapshot())
+
+
+def star_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each month's sales in every version of the star."""
+    return inc.monthly_versions(_star_with_batches(spark, data_dir, target))
+
+
+def report_refresh_after_batches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the reports stored with the star up to date; list the report rows that the batches touched."""
+    store = _star_with_batches(spark, data_dir, target)
+    rr.refresh_reports(store)
+    return rr.report_changes(store.snapshot())
+
+
+def star_batch_admission(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the sound sales of each batch to a star without faults; count those set aside."""
+    store = VersionedTables(spark, target or scratch_path(spark, "clean_star"))
+    return sc.admit_batches(store, read_staging(spark, data_dir), read_batches(spark, data_dir))
+
+
+def star_batch_withdrawal(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Take one batch, by default the first, out of the star and its reports; list the rows that went or changed."""
+    store = _star_with_batches(spark, data_dir, target)
+    batches = read_batches(spark, data_dir)
+    batch_id = min(inc.batch_ids(batches), default=None) if batch_id is None else batch_id
+    if batch_id is not None:
+        sc.withdraw_batch(store, batches, batch_id)
+    return sc.withdrawn_rows(store, batch_id)
+
+
+def customer_account_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the customers of a stored star whose emails are spelling variants; list them."""
+    store = VersionedTables(spark, target or scratch_path(spark, "star"))
+    inc.publish_star(store, read_staging(spark, data_dir))
+    return sc.merge_accounts(store)
+
+
+def till_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per store and day in the event stream beside those of the export files."""
+    return an.till_staging_reconciliation(read_pos_events(spark, data_dir), read_staging(spark, data_dir))
 
 
 # --- models ----------------------------------------------------------------------------------

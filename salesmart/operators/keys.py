@@ -7,9 +7,9 @@ other key.
 
 ``number_rows`` gives rows the ids 1..N in a total order without moving all
 rows through one task: rows are range-partitioned and sorted, the sorted
-result is checkpointed (range bounds are sampled, so a recomputation could
-place rows differently), and each partition's offset comes from a table with
-one row per partition.
+result is written below the checkpoint folder (range bounds are sampled, so a
+recomputation could place rows differently), and each partition's offset comes
+from a table with one row per partition.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import checkpoint_root
+from salesmart.session import scratch_path
 
 _PART = "__numbering_part"
 _POS = "__numbering_pos"
@@ -62,18 +62,19 @@ def number_rows(
     continue an existing table).  Rows equal in every ``order`` column get
     consecutive ids in an unspecified order.
     """
-    checkpoint_root(df.sparkSession)
     sort_cols = _sort_columns(order)
     if num_partitions:
         ranged = df.repartitionByRange(num_partitions, *sort_cols)
     else:
         ranged = df.repartitionByRange(*sort_cols)
-    tagged = (
+    path = scratch_path(df.sparkSession, "numbering")
+    (
         ranged.sortWithinPartitions(*sort_cols)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    tagged = df.sparkSession.read.parquet(path)
     # One row per partition: a proven, small size, so broadcasting it is safe.
     per_part = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__numbering_n"))
     offsets = per_part.select(

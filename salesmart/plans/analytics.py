@@ -380,3 +380,22 @@ def fact_reconciliation(staging: DataFrame, star: Star) -> DataFrame:
         F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
         F.coalesce(F.col("fact_revenue").cast("decimal(22,2)"), zero).alias("fact_revenue"),
     ).orderBy("year", "month")
+
+
+def till_staging_reconciliation(events: DataFrame, staging: DataFrame) -> DataFrame:
+    """Sales and revenue per store and day as the tills streamed them and as export files brought them.
+
+    Of an event delivered several times the first arrival counts.  Staging
+    rows count from the first to the last day that any till has sales of.
+    """
+    columns = ["ingest_time", *[c for c in events.columns if c != "ingest_time"]]
+    first = events.groupBy("event_id").agg(F.min(F.struct(*columns)).alias("first"))
+    till = first.select("first.store_email", F.to_date("first.event_time").alias("sale_day"), F.col("first.sale_total_price").alias("till"), F.lit(1).alias("t"))
+    days = events.agg(F.to_date(F.min("event_time")).alias("from_day"), F.to_date(F.max("event_time")).alias("to_day"))
+    # One row, so every staging row can meet it.
+    files = staging.join(F.broadcast(days), F.col("sale_date").between(F.col("from_day"), F.col("to_day"))).select(
+        "store_email", F.col("sale_date").alias("sale_day"), F.col("sale_total_price").alias("file"), F.lit(1).alias("f"))
+    both = till.unionByName(files, allowMissingColumns=True).groupBy("store_email", "sale_day").agg(
+        F.count("t").alias("till_sales"), F.count("f").alias("staging_sales"),
+        *[F.coalesce(F.sum(side), F.lit(0)).cast("decimal(22,2)").alias(name) for side, name in (("till", "till_revenue"), ("file", "staging_revenue"))])
+    return both.withColumn("revenue_gap", (F.col("till_revenue") - F.col("staging_revenue")).cast("decimal(22,2)"))

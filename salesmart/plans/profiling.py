@@ -91,6 +91,11 @@ def normalize_email(column: str) -> F.Column:
     return F.lower(F.regexp_replace(F.col(column), r"(?U)^\s+|\s+$", ""))
 
 
+def normalized_email(column: str) -> F.Column:
+    """An email without outer white space, in lower case."""
+    return F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
+
+
 def email_variant_collisions(staging: DataFrame) -> DataFrame:
     """Natural-key emails that differ only by case or surrounding white space."""
     roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(col).alias("raw")) for role, col in EMAIL_ROLES])
@@ -99,7 +104,7 @@ def email_variant_collisions(staging: DataFrame) -> DataFrame:
         .where(F.col("raw").isNotNull())
         .groupBy("role", "raw")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("normalized_email", F.lower(F.regexp_replace("raw", r"(?U)^\s+|\s+$", "")))
+        .withColumn("normalized_email", normalized_email("raw"))
     )
     return (
         spellings.groupBy("role", "normalized_email")

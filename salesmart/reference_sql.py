@@ -4,7 +4,7 @@ The SQL files live beside the code they check (``salesmart/plans/sql`` and
 ``salesmart/streaming/sql``), one per query, named after it.
 They read the staging table ``pet_sales_flat`` and may use the star tables
 (``dim_customer`` ... ``fact_sales``) and the joined ``sales`` view, which
-``star_ctes.sql`` defines.  ``AVG2(col)`` stands for the report average: the
+``star_ctes.sql`` defines; ``loaded_ctes.sql`` defines the star after all batches.  ``AVG2(col)`` stands for the report average: the
 mean rounded half away from zero to six places, then to two, computed in
 integers so that no floating point is involved.
 """
@@ -32,8 +32,10 @@ def expand(sql: str) -> str:
     return _AVG2.sub(lambda m: _avg2(m.group(1)), sql)
 
 
-def star_ctes() -> str:
-    return (SQL_DIR / "star_ctes.sql").read_text()
+def shared_ctes(body: str) -> str:
+    """The tables that ``body`` may read; those named loaded_* also hold the later export batches."""
+    parts = [SQL_DIR / "star_ctes.sql", *([SQL_DIR / "loaded_ctes.sql"] if "loaded_" in body else [])]
+    return ",\n".join(part.read_text().rstrip() for part in parts)
 
 
 def _file(name: str) -> Path:
@@ -46,10 +48,10 @@ def _file(name: str) -> Path:
 def query_sql(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
     body = expand(_file(name).read_text())
-    return f"WITH {star_ctes()}\nSELECT * FROM (\n{body}\n) AS q"
+    return f"WITH {shared_ctes(body)}\nSELECT * FROM (\n{body}\n) AS q"
 
 
 def oracle_queries() -> dict[str, str]:
     """Every query that has reference SQL, by name."""
-    names = sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql") if p.stem != "star_ctes")
+    names = sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql") if not p.stem.endswith("_ctes"))
     return {name: query_sql(name) for name in names}

@@ -27,3 +27,8 @@ def read_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pos_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-of-sale events as a bounded table."""
     return _typed(spark.read.parquet(f"{data_dir}/pos_events.parquet"), POS_EVENT_COLUMNS)
+
+
+def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows of later export batches, with their batch_id."""
+    return _typed(spark.read.parquet(f"{data_dir}/pet_sales_batches.parquet"), [("batch_id", "bigint"), *STAGING_COLUMNS])

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("pet_sales_flat", "sales_export_records", "pos_events")
+TABLES = ("pet_sales_flat", "sales_export_records", "pos_events", "pet_sales_batches")
 
 
 def normalize(value):

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from salesmart.operators.quality import star_findings
 from salesmart.plans import incremental as inc
-from salesmart.plans import publishing as pub
+from salesmart.plans import lookups as lu
+from salesmart.plans import report_refresh as rr
+from salesmart.plans import reports as rp
+from salesmart.plans import star_corrections as sc
 from salesmart.plans import warehouse as wh
+from salesmart.schemas import FACT_COLUMNS, STAGING_SCHEMA
+from salesmart.sources.versions import Draft, VersionedTables
 
-from .fixtures import EDGE_ROWS, row, staging
+from .fixtures import EDGE_ROWS, d, row, staging
 
 
 def test_customer_upsert_keeps_ids_and_is_idempotent(spark):
@@ -51,21 +61,145 @@ def test_fact_append_extends_dimensions_and_continues_ids(spark):
 
 
 def test_published_batches_keep_every_id_on_reruns(spark, tmp_path):
-    root = str(tmp_path)
-    clean = [row(id=1, customer_email="a@x"), row(id=2, customer_email="m@x", product_name="Ball")]
-    assert all(r.published for r in pub.warehouse_build(staging(spark, clean), root).collect())
+    store = VersionedTables(spark, str(tmp_path))
+    inc.publish_star(store, staging(spark, [row(id=1, customer_email="a@x"), row(id=2, customer_email="m@x", product_name="Ball")]))
     a = staging(spark, [row(id=1, customer_email="k@x")])
     b = staging(spark, [row(id=1, customer_email="k@x", product_name="Rope"), row(id=2, customer_email="c@x")])
-    inc.publish_batch(root, a, "a")
-    inc.publish_batch(root, b, "b")
-
-    def tables():
-        return {name: sorted(map(tuple, df.collect()), key=repr) for name, df in inc.read_extended_star(spark, root).tables().items()}
-
-    before = tables()
-    inc.publish_batch(root, a, "a")
-    assert tables() == before
-    star = inc.read_extended_star(spark, root)
+    inc.publish_batch(store, a, "a")
+    inc.publish_batch(store, b, "b")
+    before = contents(store)
+    inc.publish_batch(store, a, "a")
+    assert contents(store) == before
+    star = inc.read_star(store.snapshot())
     assert star.fact_sales.count() == 5
     assert star.fact_sales.join(star.dim_customer, "customer_id", "left_anti").count() == 0
     assert star.dim_customer.groupBy("email").count().where("count > 1").count() == 0
+
+
+def contents(store, version=None):
+    tables = store.snapshot(version)
+    return {name: sorted(map(tuple, tables.read(name).collect()), key=repr) for name in tables.folders}
+
+
+def test_a_stop_while_publishing_leaves_the_last_version_whole(spark, tmp_path, monkeypatch):
+    store = VersionedTables(spark, str(tmp_path))
+    inc.publish_star(store, staging(spark, EDGE_ROWS))
+    before, add, stored = contents(store), Draft.add, []
+
+    def stop_after_three(draft, table, *args, **kwargs):
+        if len(stored) == 3:
+            raise InterruptedError
+        stored.append(table)
+        add(draft, table, *args, **kwargs)
+
+    batch = staging(spark, [row(id=1, customer_email="new@x", supplier_email="new@x", product_name="Rope")])
+    with monkeypatch.context() as patch:
+        patch.setattr(Draft, "add", stop_after_three)
+        with pytest.raises(InterruptedError):
+            inc.publish_batch(store, batch, "1")
+    assert contents(store) == before
+    inc.publish_batch(store, batch, "1")
+    assert store.labels() == ["start", "1"] and contents(store, version=0) == before
+    assert len(contents(store)["fact_sales"]) == len(before["fact_sales"]) + 1
+
+
+# Made-up batches: 1 brings new keys, of which 2 and 3 repeat some with other attributes.
+BATCHES = {
+    1: [row(id=1, customer_email="k@x", product_name="Rope", supplier_email="v@x"), row(id=2, customer_email="a@x", sale_date=d("2025-01-01")),
+        row(id=3, customer_email="p@x", product_name="Kennel", supplier_email="w@x", supplier_name="Late")],
+    2: [row(id=1, customer_email="k@x", customer_last_name="Other", product_name="Rope", supplier_email="v@x"), row(id=1, customer_email=None)],
+    3: [row(id=1, customer_email="k@x", customer_last_name="Third"), row(id=1, customer_email="z@x", supplier_email="w@x", supplier_name="Late")],
+}
+
+
+def batch_rows(spark, wanted=(1, 2, 3)):
+    rows = [(batch, *values) for batch in wanted for values in BATCHES[batch]]
+    return spark.createDataFrame(rows, StructType([StructField("batch_id", LongType()), *STAGING_SCHEMA.fields]))
+
+
+def without_ids(store):
+    """The star's rows with natural keys in place of ids."""
+    star = inc.read_star(store.snapshot())
+    products = star.dim_product.join(star.dim_supplier.select("supplier_id", "supplier_email"), "supplier_id", "left")
+    tables = {"product": products.drop("product_id", "supplier_id"), "customer": star.dim_customer.drop("customer_id"), "store": star.dim_store.drop("store_id"),
+              "seller": star.dim_seller.drop("seller_id"), "supplier": star.dim_supplier.drop("supplier_id"), "date": star.dim_date.drop("date_id"),
+              "sales": rp.sales_view(star).select(*[c for c in rp.VIEW_COLUMNS if not c.endswith("_id")], "sale_quantity", "sale_total_price")}
+    return {name: sorted(map(tuple, df.collect()), key=repr) for name, df in tables.items()}
+
+
+def check_reports(store):
+    tables = store.snapshot()
+    star = inc.read_star(tables)
+    for name, (builder, _, _) in rp.REPORTS.items():
+        assert sorted(map(tuple, tables.read(name).collect())) == sorted(map(tuple, builder(star).collect())), name
+
+
+def test_a_withdrawn_batch_leaves_a_star_that_never_had_it(spark, tmp_path):
+    store, other = VersionedTables(spark, str(tmp_path / "a")), VersionedTables(spark, str(tmp_path / "b"))
+    inc.publish_batches(store, staging(spark, EDGE_ROWS), batch_rows(spark))
+    inc.publish_batches(other, staging(spark, EDGE_ROWS), batch_rows(spark, (2, 3)))
+    rr.refresh_reports(store)
+    check_reports(store)
+    ids = {r.email: r.customer_id for r in store.snapshot().read("dim_customer").collect()}
+    sc.withdraw_batch(store, batch_rows(spark), 1)
+    assert without_ids(store) == without_ids(other)
+    check_reports(store)
+    changes = {(r.table_name, r.row_id): r.change for r in sc.withdrawn_rows(store, 1).collect()}
+    assert changes["dim_customer", ids["k@x"]] == "restated" and changes["dim_customer", ids["p@x"]] == "removed"
+    assert sum(table == "fact_sales" for table, _ in changes) == 3
+    labels = store.labels()
+    sc.withdraw_batch(store, batch_rows(spark), 1)
+    sc.withdraw_batch(store, batch_rows(spark), 99)
+    rr.refresh_reports(store)
+    rr.refresh_reports(store)
+    assert len(store.labels()) == len(labels) + 1
+    check_reports(store)
+
+
+def test_only_sound_sales_are_admitted(spark, tmp_path):
+    store = VersionedTables(spark, str(tmp_path))
+    rows = [(1, *row(id=1)), (1, *row(id=2, seller_email=None)), (1, *row(id=3, store_name="Aaa")), (1, *row(id=4, store_name="B", store_email="n@x")),
+            (1, *row(id=5, store_name="A", store_email="n@x")), (1, *row(id=6, store_name="0", store_email="n@x", sale_date=None)),
+            (2, *row(id=1, store_name="B", store_email="n@x", sale_total_price=None)), (2, *row(id=1, store_name="B", store_email="n@x"))]
+    batches = spark.createDataFrame(rows, StructType([StructField("batch_id", LongType()), *STAGING_SCHEMA.fields]))
+    for _ in range(2):
+        got = {(r.batch_id, r.outcome): (r.sales, float(r.revenue)) for r in sc.admit_batches(store, staging(spark, EDGE_ROWS), batches).collect()}
+        assert got == {(1, "admitted"): (2, 2.0), (1, "missing_value"): (2, 2.0), (1, "store_email_taken"): (2, 2.0),
+                       (2, "admitted"): (0, 0.0), (2, "missing_value"): (1, 0.0), (2, "store_email_taken"): (1, 1.0)}
+    assert store.labels() == ["start", "1", "2"]
+    assert star_findings(inc.read_star(store.snapshot()).tables()).where("violations > 0").count() == 0
+    assert {r.outcome for r in store.snapshot().read("set_aside_sales").collect()} == {"missing_value", "store_email_taken"}
+
+
+def test_merged_accounts_keep_all_sales(spark, tmp_path):
+    store = VersionedTables(spark, str(tmp_path))
+    emails = ["a@x", "A@x", "A@x", " a@X ", "b@x", None, None]
+    inc.publish_star(store, staging(spark, [row(id=i, customer_email=e) for i, e in enumerate(emails)]))
+    before = store.snapshot().read("fact_sales").count()
+    merged = sorted(map(tuple, sc.merge_accounts(store).collect()))
+    assert {m[2] for m in merged} == {m[0] for m in merged if m[1] == "A@x"} and len(merged) == 3
+    assert sorted(map(tuple, sc.merge_accounts(store).collect())) == merged
+    star = inc.read_star(store.snapshot())
+    assert star.fact_sales.count() == before
+    assert sorted(r.email or "" for r in star.dim_customer.collect()) == ["", "A@x", "b@x"]
+    assert star.fact_sales.join(star.dim_customer, "customer_id", "left_anti").count() == 0
+
+
+def test_lookups_by_any_id_skip_most_row_groups(spark, tmp_path):
+    """2,000 made-up sales whose ids have nothing to do with each other, in files of about 60."""
+    ids = [((F.xxhash64("id", F.lit(i)) % 500 + 500)).alias(name) for i, name in enumerate(wh.ALL_IDS)]
+    names = [c for c in FACT_COLUMNS if c not in (*wh.ALL_IDS, "fact_sale_id")]
+    fact = spark.range(2000).select(F.col("id").alias("fact_sale_id"), *ids, *[F.lit(1).alias(c) for c in names]).select(*FACT_COLUMNS)
+    lu.store_for_lookups(fact, str(tmp_path / "fact"), rows_per_file=60)
+    stored = spark.read.parquet(str(tmp_path / "fact"))
+    for name in wh.ALL_IDS:
+        read = 0
+        for value in range(500, 1000, 50):
+            rows = stored.where(F.col(name) == value)
+            rows.collect()
+            read += rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().get("numOutputRows").get().value()
+        assert read < 0.3 * 10 * 2000, name
+    found = lu.look_up_like(stored, 7).collect()
+    given = next(r for r in fact.collect() if r.fact_sale_id == 7)
+    assert sum(r.lookup == "store_id" for r in found) == fact.where(F.col("store_id") == given.store_id).count()
+    assert lu.look_up_like(stored, -5).count() == 0
