@@ -100,7 +100,7 @@ def _compare(least_cosine: float):
     """Count the links and groups inside some small buckets, or one pair of blocks of a large one."""
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        at, _, left, right = (k.as_py() for k in key)
+        at, _, left, right, _ = (k.as_py() for k in key)
         table = table.sort_by("vec_id")
         unit, copies, block = _matrix(table.column("embedding")), table.column("copies").to_numpy(), table.column("block").to_numpy()
         codes = table.column("buckets").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
@@ -148,7 +148,7 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
         .drop("blocks", "other")
     )
     found = (
-        paired.join(hashed.drop("label"), "vec_id").groupBy("table", "unit", "left", "right")
+        paired.join(hashed.drop("label"), "vec_id").groupBy("table", "unit", "left", "right", F.size("embedding"))
         .applyInArrow(_compare(least_cosine), "vec_id long, links long, nearest long").checkpoint()
     )
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

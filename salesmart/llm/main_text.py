@@ -13,7 +13,9 @@ above the main text belong to it.
 
 Elements that are never main text are left out by their name or role: menus,
 page headers, footers, side bars, notices, adverts, forms, scripts, styles and
-reader comments.
+reader comments.  A class such as ``widget-area`` only hints at a role, and
+elements that have it stay if they hold most of the page's text;
+``has-sidebar`` and the like describe what is around an element and say nothing.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined in page order by an empty line.  Unclosed and
@@ -26,7 +28,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -34,6 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.DOTALL)
+# For tags with an odd number of quotes.
+_BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)>")
 _ROLE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # HTML elements by how they behave.
@@ -53,6 +57,9 @@ _ROLES = frozenset(
     "footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+_COMMENTS = frozenset("comment comments disqus replies reply".split())
+# Words that turn a class into a statement about the page around an element.
+_STATES = frozenset("disable disabled enable enabled has hide hides is no not show shows supports with without".split())
 
 
 @dataclass
@@ -60,6 +67,7 @@ class _Block:
     tag: str
     parent: _Block | None
     dropped: bool
+    hints: tuple[str, ...] = ()  # classes that may mean it is not main text
     children: list[_Block] = field(default_factory=list)
     pieces: list[str | _Block] = field(default_factory=list)
     chars: int = 0
@@ -69,34 +77,92 @@ class _Block:
     density: float = 0.0
 
 
-def _is_dropped(tag: str, attributes: str, parent: _Block) -> bool:
+def _roles(attributes: str) -> tuple[bool, tuple[str, ...]]:
+    """Whether a class, id or role says that an element is not main text, and those that only hint at it."""
+    hints = []
+    for match in _ROLE.finditer(attributes):
+        for name in "".join(match.groups("")).lower().split():
+            words = {word for word in re.split(r"[^a-z]+", name) if word}
+            if words & _ROLES and not words & _STATES:
+                if len(words) == 1 or words & _COMMENTS:
+                    return True, ()
+                hints.append(name)
+    return False, tuple(hints)
+
+
+def _new_block(tag: str, attributes: str, parent: _Block) -> _Block:
     if parent.dropped or tag in _NEVER:
-        return True
+        return _Block(tag, parent, True)
     if tag == "header":  # an article's own header holds its title
-        while parent.parent and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent.parent is None
+        above = parent
+        while above.parent and above.tag not in ("article", "main"):
+            above = above.parent
+        return _Block(tag, parent, above.parent is None)
     if tag in ("article", "main", "body", "html") and "comment" not in attributes:
-        return False
-    return any(_ROLES.intersection(re.split(r"[^a-z]+", "".join(m.groups("")).lower())) for m in _ROLE.finditer(attributes))
+        return _Block(tag, parent, False)
+    return _Block(tag, parent, *_roles(attributes))
+
+
+class _Inline:
+    """The open inline elements of a block."""
+
+    def __init__(self):
+        self.open: list[tuple[str, bool]] = []  # names, and whether each is dropped
+        self.names: Counter[str] = Counter()
+        self.dropped = 0
+
+    def begin(self, tag: str, attributes: str) -> None:
+        dropped, hints = _roles(attributes)
+        self.open.append((tag, dropped or bool(hints)))
+        self.names[tag] += 1
+        self.dropped += self.open[-1][1]
+
+    def end(self, tag: str) -> None:
+        while self.names[tag]:
+            name, dropped = self.open.pop()
+            self.names[name] -= 1
+            self.dropped -= dropped
+            if name == tag:
+                break
 
 
 def _read(page: str) -> _Block:
-    """The tree of blocks; ``pieces`` holds each block's texts and blocks in order."""
+    """The tree of blocks; ``pieces`` holds each block's texts and blocks in order.
+
+    Time grows with the page's length, however broken its tags are.
+    """
     root = block = _Block("html", None, False)
-    inline: list[tuple[str, bool]] = []  # open inline elements of the current block, and whether each is dropped
-    links, at, length = 0, 0, len(page)
+    names: Counter[str] = Counter()  # the open blocks
+    inline = _Inline()
+    at, length, last_end, token_pattern = 0, len(page), page.rfind(">"), _TOKEN
+
+    def leave(block: _Block) -> _Block:
+        names[block.tag] -= 1
+        return block.parent
+
+    def next_token(start: int) -> re.Match | None:
+        nonlocal token_pattern
+        if start > last_end and not page.startswith("<!--", start):
+            return None
+        token = token_pattern.match(page, start)
+        if token is None and token_pattern is _TOKEN and page[start + 1 : start + 2].isalpha():
+            token_pattern = _BROKEN_TAG  # a quote is never closed, so quotes mean nothing from here on
+            token = token_pattern.match(page, start)
+        if token is None and token_pattern is _BROKEN_TAG and page.startswith("<!", start):
+            token = _TOKEN.match(page, start)
+        return token
+
     while at < length:
         start = page.find("<", at)
-        while start >= 0 and not (token := _TOKEN.match(page, start)):
+        while start >= 0 and not (token := next_token(start)):
             start = page.find("<", start + 1)  # a bare "<" is text
         text = page[at : start if start >= 0 else length]
-        if text and not block.dropped and not any(dropped for _, dropped in inline):
+        if text and not block.dropped and not inline.dropped:
             text = html.unescape(text)
             size = len(text.strip())
             block.pieces.append(text)
             block.chars += size
-            block.link_chars += size if links else 0
+            block.link_chars += size if inline.names["a"] else 0
         if start < 0:
             break
         at = token.end()
@@ -104,18 +170,12 @@ def _read(page: str) -> _Block:
             continue
         closing, tag = token[1], token[2].lower()
         if closing:
-            if tag in _BLOCKS:
-                open_ = block
-                while open_.parent and open_.tag != tag:
-                    open_ = open_.parent
-                if open_.parent:
-                    block, inline, links = open_.parent, [], 0
-            else:
-                for i in range(len(inline) - 1, -1, -1):
-                    if inline[i][0] == tag:
-                        del inline[i:]
-                        break
-                links = sum(name == "a" for name, _ in inline)
+            if tag not in _BLOCKS:
+                inline.end(tag)
+            elif names[tag]:
+                while block.tag != tag:
+                    block = leave(block)
+                block, inline = leave(block), _Inline()
         elif tag == "svg" and token[3].endswith("/"):
             continue  # the only one of these elements that can close itself
         elif tag in _RAW:
@@ -124,25 +184,42 @@ def _read(page: str) -> _Block:
         elif tag in _BLOCKS and tag != "html":
             closes = _CLOSED_BY_LIKE.get(tag, ())
             while block.parent and (block.tag == "p" or block.tag in closes):
-                block = block.parent
-            child = _Block(tag, block, _is_dropped(tag, token[3], block))
+                block = leave(block)
+            child = _new_block(tag, token[3], block)
             block.children.append(child)
             block.pieces.append(child)
-            inline, links = [], 0
+            inline = _Inline()
             if tag not in _EMPTY:
                 block = child
+                names[tag] += 1
         else:
             block.tags += 1
             if tag in _EMPTY:
                 block.pieces.append(" ")
             else:
-                inline.append((tag, _is_dropped(tag, token[3], block)))
-                if tag == "a":
-                    links += 1
-                    block.link_tags += 1
+                inline.begin(tag, token[3])
+                block.link_tags += tag == "a"
     return root
 
 
+def _settle_hints(root: _Block) -> None:
+    """Drop the blocks whose class hints at another role, unless all with that class hold most of the page's text."""
+    blocks = _in_order(root)
+    held = {id(block): block.chars for block in blocks}
+    for block in reversed(blocks[1:]):
+        held[id(block.parent)] += held[id(block)]
+    by_class: Counter[str] = Counter()
+    around: dict[int, frozenset[str]] = {id(root): frozenset()}
+    for block in blocks[1:]:
+        outer = around[id(block.parent)]
+        new = frozenset(block.hints) - outer
+        around[id(block)] = outer | new if new else outer
+        for name in new:
+            by_class[name] += held[id(block)]
+    for block in blocks:
+        block.dropped |= any(2 * by_class[name] <= held[id(root)] for name in block.hints)
+
+
 def _in_order(root: _Block) -> list[_Block]:
     """All blocks that may be main text, parents first."""
     found = [root]
@@ -188,6 +265,7 @@ def _with_headings(pieces: list[str | _Block], first: int) -> int:
 
 def _main_pieces(root: _Block) -> deque[str | _Block]:
     """The texts and blocks that make up the main text, in page order."""
+    _settle_hints(root)
     blocks = _in_order(root)
     _weigh(blocks)
     best = max(blocks, key=lambda b: sum(child.density for child in b.children))

@@ -1,11 +1,12 @@
 """Pack documents into training sequences of several permitted lengths.
 
-Variable-capacity best fit: documents go, longest first, into the open bin
-with the least room that still holds them.  When none does, a new bin is
-opened at the permitted length that costs least per word, among those long
-enough.  At the end each bin shrinks to the shortest permitted length that
-holds its contents.  A document longer than the longest length is cut into
-pieces, all but the last of that length.
+Variable-capacity best fit: every bin starts with the longest document that is
+left, and takes the one that leaves least room again and again.  This is tried
+at each permitted length, and the length opened is the one that costs least
+per word for what it would hold, so all lengths compete for the documents
+still to be placed.  A bin shrinks to the shortest permitted length that holds
+its contents.  A document longer than the longest length is cut into pieces,
+all but the last of that length.
 
 Pieces are dealt by a hash into groups of about PIECES_A_GROUP, and each group
 is packed by itself in one task, so memory is bounded and nothing is shared
@@ -36,31 +37,42 @@ def sequence_cost(length: int) -> float:
 
 
 def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, cost: Callable[[int], float] = sequence_cost) -> list[tuple[int, int, int]]:
-    """(bin, its length, offset) for each of ``sizes``, which must be in falling order and fit the longest length."""
+    """(bin, its length, offset) for each of ``sizes``, which must be at least one and fit the longest length."""
     lengths = sorted(lengths)
-    opened = {n: min((m for m in lengths if m >= n), key=lambda m: (cost(m) / m, m)) for n in lengths}
-    with_room: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
-    some_room = 0  # bit r is set while a bin has room r
-    capacity: list[int] = []
-    room: list[int] = []
-    placed: list[tuple[int, int]] = []
-    for size in sizes:
-        fitting = some_room >> size
-        if fitting:
-            left = size + (fitting & -fitting).bit_length() - 1
-            bin_ = with_room[left].pop()
-            if not with_room[left]:
-                some_room &= ~(1 << left)
-        else:
-            bin_, left = len(capacity), opened[next(n for n in lengths if n >= size)]
-            capacity.append(left)
-            room.append(left)
-        placed.append((bin_, capacity[bin_] - left))
-        room[bin_] = left = left - size
-        with_room[left].append(bin_)
-        some_room |= 1 << left
-    final = [next(n for n in lengths if n >= c - r) for c, r in zip(capacity, room)]
-    return [(bin_, final[bin_], offset) for bin_, offset in placed]
+    waiting: dict[int, list[int]] = {}
+    for place in range(len(sizes) - 1, -1, -1):
+        waiting.setdefault(sizes[place], []).append(place)
+    present = sum(1 << size for size in waiting)  # bit n is set while a piece of n words waits
+
+    def contents(length: int) -> list[tuple[int, int]]:
+        """(size, pieces) that a bin of this length would hold."""
+        held, room, largest = [], length, length
+        while size := max(0, (present & ((2 << min(room, largest)) - 1)).bit_length() - 1):
+            held.append((size, min(len(waiting[size]), room // size)))
+            room -= size * held[-1][1]
+            largest = size - 1
+        return held
+
+    placed: list[tuple[int, int, int]] = [(0, 0, 0)] * len(sizes)
+    number = 0
+    while present:
+        options = []
+        for length in lengths:
+            if length >= present.bit_length() - 1:
+                held = contents(length)
+                words = sum(size * pieces for size, pieces in held)
+                final = next(n for n in lengths if n >= words)
+                options.append((cost(final) / words, final, held))
+        _, final, held = min(options)
+        offset = 0
+        for size, pieces in held:
+            for _ in range(pieces):
+                placed[waiting[size].pop()] = (number, final, offset)
+                offset += size
+            if not waiting[size]:
+                present ^= 1 << size
+        number += 1
+    return placed
 
 
 def pack_documents(sizes: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:

@@ -131,3 +131,10 @@ def test_near_vectors_match_brute_force(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table).collect()}
     assert got == {i: (degree[i], group[i], group[i] == i) for i in range(len(rows))}
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_near_vectors_of_several_lengths(spark):
+    random = np.random.default_rng(6)
+    rows = [(i, (np.ones(size) + 0.01 * random.normal(size=size)).tolist(), 0) for i, size in enumerate([16] * 6 + [7] * 5 + [1])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {**{i: (5, 0) for i in range(6)}, **{i: (4, 6) for i in range(6, 11)}, 11: (0, 11)}

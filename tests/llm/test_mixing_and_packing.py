@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import subprocess
+import sys
 from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesmart.llm.sequence_packing import LENGTHS, pack, pack_documents
+from salesmart.llm.sequence_packing import LENGTHS, pack, pack_documents, sequence_cost
 from salesmart.llm.source_mix import mix_sources, mixed_documents
 
 from .documents import documents, words
@@ -68,6 +71,21 @@ def test_bins_hold_their_contents_without_overlap(sizes):
         assert length == min(n for n in LENGTHS if n >= end)
 
 
+def test_lengths_are_chosen_together():
+    """Mixed sizes cost less than with any single length, and every length is opened where it pays."""
+    draw = random.Random(3)
+    few = [3000, 1500, 700, 400]
+    assert {length for _, length, _ in pack(few, cost=lambda n: n)} == {4096, 2048} and pack([900])[0][1] == 1024 and pack([300])[0][1] == 512
+    for sizes in ([draw.choice([480, 500, 1000, 1020, 1900, 2040, 3900]) for _ in range(500)], [draw.randrange(1, 4097) for _ in range(80)]):
+        for cost in (sequence_cost, lambda n: n * n + 200_000):
+            def total(lengths):
+                return sum(cost(length) for length in dict((b, length) for b, length, _ in pack(sizes, lengths, cost)).values())
+
+            assert total(LENGTHS) < total(LENGTHS[-1:])
+    squares = [draw.choice([500, 1000, 2000, 4000]) for _ in range(100)]
+    assert {length for _, length, _ in pack(squares, cost=lambda n: n * n)} == set(LENGTHS)
+
+
 def test_every_word_is_packed_once(spark):
     sizes = [(1, 10_000), (2, 4096), (3, 4097), (4, 0), (5, None), (6, 1), (6, 1), *((i, i % 900) for i in range(10, 400))]
     rows = pack_documents(spark.createDataFrame(sizes, "doc_id long, size long")).collect()
@@ -78,3 +96,14 @@ def test_every_word_is_packed_once(spark):
     assert packed == {**{i: s or 0 for i, s in sizes}, 6: 2}
     assert sum(r.length for r in rows) > 0.97 * sum(dict((r.bin_id, r.bin_length) for r in rows if r.length).values())
     assert pack_documents(spark.createDataFrame([], "doc_id long, size long")).count() == 0
+
+
+def test_mixing_needs_no_settings():
+    """A session that names no checkpoint folder, in a process of its own."""
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        "from salesmart.llm.source_mix import mix_sources\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "print(mix_sources(spark.createDataFrame([(1, 'a b', 's')], 'doc_id long, text string, source string')).first().taken)"
+    )
+    assert subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout.split()[-1] == "2"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import base64
 import json
 import os
@@ -172,3 +173,31 @@ def test_main_text_takes_in_all_sections_under_the_body():
 def test_main_text_goes_on_after_a_self_closing_icon():
     article = "<article><p>Made-up text <svg class='share'/>around an icon.</p><svg><text>No</text></svg><p>The end.</p></article>"
     assert extract_main_text(f'<body><svg class="icon" />{article}').split("\n\n") == ["Made-up text around an icon.", "The end."]
+
+
+ARTICLE = "".join(f"<p>Paragraph {i} of an article, long enough to outweigh all that stands around it on the page.</p>" for i in range(15))
+
+
+@pytest.mark.parametrize("wrapper", [
+    "content has-sidebar", "no-sidebar", "elementor-widget-container", "post social-history", "entry-content share-enabled", "widget-area main",
+])
+def test_wrappers_whose_class_mentions_other_parts_keep_their_article(wrapper):
+    around = '<div class="{}"><p>Something else entirely, in a small block.</p></div>'
+    others = "".join(around.format(c) for c in ("sidebar", "ad-slot", "site-footer", "cookie-notice"))
+    comments = '<div class="comment-list">' + "<p>I have read this and say so at length, as every reader here does.</p>" * 60 + "</div>"
+    got = extract_main_text(f'<body>{others}<div class="{wrapper}">{ARTICLE}</div><div class="teaser">Next</div>{comments}</body>').split("\n\n")
+    assert len(got) == 15 and got[0].startswith("Paragraph 0 of")
+
+
+def test_an_article_in_several_widgets_stays_whole():
+    parts = "".join(f'<div class="page-widget">{ARTICLE[:len(ARTICLE) // 3]}</div>' for _ in range(3))
+    assert extract_main_text(f"<body>{parts}</body>").count("Paragraph 0") == 3
+
+
+@pytest.mark.parametrize("broken", [
+    "<a " * 330_000, '<a b="' * 160_000, "<a b='\">" * 120_000, "<div>" * 60_000 + "</ul>" * 140_000, "<b>" * 150_000 + "</i>" * 150_000, "<!x" * 330_000 + "<b>" * 9 + '"',
+])
+def test_broken_pages_of_a_megabyte_are_read_in_seconds(broken):
+    begin = time.monotonic()
+    extract_main_text(f"<body><p>Text</p>{broken}")
+    assert time.monotonic() - begin < 10
