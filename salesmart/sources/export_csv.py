@@ -38,6 +38,7 @@ DATE_FORMATS = (
 )
 
 FIELD_COUNT = len(STAGING_COLUMNS)
+LINES_A_RECORD = 10_000
 
 
 def file_path_name() -> Column:
@@ -45,15 +46,19 @@ def file_path_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_export_files(spark: SparkSession, paths: Sequence[str], most_lines: int = LINES_A_RECORD) -> DataFrame:
     """Raw records of CSV files: (file_name, record_no, record).
 
     A line starts a record unless a quote is still open before it; lines that
     belong together are joined again by newlines, and ``\\r\\n`` endings are
     accepted.  Files are read in blocks, many tasks to a large file: open
-    quotes and records are counted inside each block, then carried over from
-    block to block.  A quote that is never closed makes the rest of its file
-    one malformed record.
+    quotes, lines and records are counted inside each block, then carried over
+    from block to block.
+
+    A record of more than ``most_lines`` lines comes from a stray quote, which
+    can take in the rest of its file.  Its lines are never put together: the
+    record is its first line alone, whose quote stays open, so it is malformed
+    and only its own file is rejected.
     """
     text = F.regexp_replace("value", r"\r\z", "")
     lines = spark.read.text(list(paths), lineSep="\n").select(
@@ -61,19 +66,27 @@ def read_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("line"), text.alias("text"),
         F.regexp_count("value", F.lit('"')).alias("quotes"))
     in_block = Window.partitionBy("file_name", "block").orderBy("line")
-    lines = lines.withColumn("odd", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
+    lines = lines.withColumns({"odd": (F.sum("quotes").over(in_block) - F.col("quotes")) % 2, "row": F.row_number().over(in_block)})
     # One row per block of a file.
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    even, odd = F.col("odd") == 0, F.col("odd") == 1
     blocks = lines.groupBy("file_name", "block").agg(
-        F.sum("quotes").alias("quotes"), F.count_if(F.col("odd") == 0).alias("even_lines"),
-        F.count_if(F.col("odd") == 1).alias("odd_lines"))
-    blocks = blocks.withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
-    starts = F.when(F.col("open") == 0, F.col("even_lines")).otherwise(F.col("odd_lines"))
-    blocks = blocks.select("file_name", "block", "open", F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("before"))
-    numbered = lines.join(blocks, ["file_name", "block"]).withColumn(
-        "record_no", F.col("before") + F.count_if(F.col("odd") == F.col("open")).over(in_block))
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    return numbered.groupBy("file_name", "record_no").agg(F.array_join(parts["text"], "\n").alias("record"))
+        F.sum("quotes").alias("quotes"), F.count(F.lit(1)).alias("lines"), F.count_if(even).alias("even_lines"), F.count_if(odd).alias("odd_lines"),
+        F.max(F.when(even, F.col("row"))).alias("last_even"), F.max(F.when(odd, F.col("row"))).alias("last_odd"))
+    blocks = blocks.withColumns({
+        "open": F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2, "lines_before": F.coalesce(F.sum("lines").over(earlier), F.lit(0))})
+    closed = F.col("open") == 0
+    starts = F.when(closed, F.col("even_lines")).otherwise(F.col("odd_lines"))
+    last_start = F.col("lines_before") + F.when(closed, F.col("last_even")).otherwise(F.col("last_odd"))
+    blocks = blocks.select("file_name", "block", "open", "lines_before", F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("before"),
+                           F.max(last_start).over(earlier).alias("open_since"))
+    is_start, place = F.col("odd") == F.col("open"), F.col("lines_before") + F.col("row")
+    begun = F.coalesce(F.max(F.when(is_start, place)).over(in_block), F.col("open_since"))
+    numbered = lines.join(blocks, ["file_name", "block"]).withColumns({
+        "record_no": F.col("before") + F.count_if(is_start).over(in_block), "further": place - begun}).where(F.col("further") <= most_lines)
+    parts = F.sort_array(F.collect_list(F.struct("further", "text")))["text"]
+    record = F.when(F.max("further") < most_lines, F.array_join(parts, "\n")).otherwise(parts[0])
+    return numbered.groupBy("file_name", "record_no").agg(record.alias("record"))
 
 
 def _unquote(raw: Column) -> Column:
@@ -90,7 +103,9 @@ def _convert(value: Column, dtype: T.DataType) -> tuple[Column, str | None]:
     if isinstance(dtype, T.IntegerType):
         return F.when(value.rlike(INTEGER_PATTERN), value.try_cast("int")), "integer"
     if isinstance(dtype, T.DecimalType):
-        exact = F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("decimal(38,18)"))
+        # Further digits never decide how two places are rounded, but rounding them first could.
+        digits = F.regexp_replace(value, r"(\.[0-9]{18})[0-9]+\z", "$1")
+        exact = F.when(value.rlike(DECIMAL_PATTERN), digits.try_cast("decimal(38,18)"))
         return F.round(exact, 2).try_cast(dtype), "decimal"
     if isinstance(dtype, T.DateType):
         typed = F.lit(None).cast("date")

@@ -126,6 +126,7 @@ def handmade(spark):
         ("short (1).csv", 1, HEADER), ("short (1).csv", 2, SHORT),
         ("malformed.csv", 1, HEADER), ("malformed.csv", 2, MALFORMED),
         ("header only.csv", 5, HEADER),
+        ("long fraction.csv", 1, HEADER), ("long fraction.csv", 2, GOOD.replace("1.005", "0.00499999999999999999996")),
     ]
     return records, spark.createDataFrame(records, "file_name string, record_no bigint, record string")
 
@@ -190,3 +191,24 @@ def test_records_of_files_read_in_many_blocks(spark, tmp_path):
             assert got == {(name, i): row for name, rows in records.items() for i, row in enumerate(rows, 1)}
     finally:
         spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("block", ["20000", "128m"])
+def test_a_stray_quote_rejects_its_own_file_only(spark, tmp_path, block):
+    """Made-up files, one of them with a quote that is never closed and one with two that lie far apart."""
+    rows = [GOOD.replace("\n", " ")] * 300
+    stray = rows[0].replace("Road", '"Road')
+    for name, own in {"good": [*rows, GOOD], "open": [*rows[:50], stray, *rows], "two": [*rows[:9], stray, *rows, stray, GOOD]}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, *own]) + "\n")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, block)
+        records = ex.read_export_files(spark, [str(tmp_path)], most_lines=100).cache()
+        assert max(len(r.record) for r in records.collect()) < 2 * len(HEADER)
+        found = {(r.file_name.rsplit("/", 1)[1], r.record_no, r.problem) for r in ex.export_value_errors(records).collect()}
+        assert {("open.csv", 52, "field_count"), ("two.csv", 11, "field_count")} <= found
+        assert {r.file_name.rsplit("/", 1)[1] for r in ex.load_export_files(records).collect()} == {"good.csv"}
+        records.unpersist()
+    finally:
+        spark.conf.set(setting, before)
