@@ -298,8 +298,8 @@ def _delivered(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     return ev.delivered_events(spark, _stream(spark, data_dir, root))
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.deduplicated(_delivered(spark, data_dir))
+def stream_event_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return ev.deduplicated(_delivered(spark, data_dir, root))
 
 
 def stream_late_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -329,22 +329,22 @@ def stream_customer_as_of_sale(spark: SparkSession, data_dir: str, root: str | N
     return ev.customer_as_of_sale(_delivered(spark, data_dir, root), customer_history_scd2(spark, data_dir))
 
 
-def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.customer_spend(_delivered(spark, data_dir))
+def stream_customer_spend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return ev.customer_spend(_delivered(spark, data_dir, root))
 
 
-def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.customer_sessions(_delivered(spark, data_dir))
+def stream_customer_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return ev.customer_sessions(_delivered(spark, data_dir, root))
 
 
-def stream_daily_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.daily_top_products(_delivered(spark, data_dir))
+def stream_daily_top_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return ev.daily_top_products(_delivered(spark, data_dir, root))
 
 
-def stream_events_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_events_to_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fact rows of delivered events; unmatched events go to a quarantine table."""
     dims = _dims(spark, data_dir)
-    root = scratch_path(spark, "pos_fact")
+    root = root or scratch_path(spark, "pos_fact")
     paths = ev.run_event_stream(spark, data_dir, f"{root}/stream", glob="pos_events*.parquet")
     facts, quarantine = ev.events_to_fact(ev.delivered_events(spark, paths), dims.customer, dims.seller,
                                           dims.store, dims.supplier, dims.product, dims.date)

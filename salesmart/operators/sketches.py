@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 # Relative standard deviation of the distinct-count sketches: 1% keeps a
 # 5% error bound five standard deviations away.
@@ -69,7 +70,7 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float, candidate_sh
     items = keyed.stat.freqItems(["__key"], candidate_share).first()[0]
     spark = df.sparkSession
     if not items:
-        return spark.createDataFrame([], df.select(*keys).schema.add("est_rows", "bigint"))
+        return spark.createDataFrame([], df.select(*keys).schema.add("est_rows", LongType()))
     schema = df.select(*keys).schema
     candidates = spark.createDataFrame([tuple(item) for item in items], schema)
     total = df.count()

@@ -46,11 +46,21 @@ def approx_column_distincts(staging: DataFrame) -> DataFrame:
 def sample_sales_by_month(staging: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """About ``fraction`` of the dated staging rows, drawn independently per row.
 
-    Each row is kept with probability ``fraction`` (Bernoulli sampling), so
-    every sale month is represented in proportion; a fixed seed over the same
-    input gives the same rows.
+    Every row, and every copy of a repeated one, is drawn by a hash of its
+    content, the copy's number and the seed.  The draw therefore does not
+    depend on how the table is stored or split: a seed always gives the same
+    rows.  Only hashes are grouped, and only drawn rows are moved.
     """
-    return staging.where(F.col("sale_date").isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    hashed = staging.where(F.col("sale_date").isNotNull()).withColumn("__hash", F.xxhash64(*staging.columns))
+
+    def is_drawn(copy: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64("__hash", F.lit(seed), copy), F.lit(1_000_000)) < round(fraction * 1_000_000)
+
+    drawn = (
+        hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__copies"))
+        .select("__hash", F.filter(F.sequence(F.lit(1).cast("bigint"), "__copies"), is_drawn).alias("__drawn")).where(F.size("__drawn") > 0)
+    )
+    return hashed.join(drawn, "__hash").dropDuplicates(["__hash"]).withColumn("__copy", F.explode("__drawn")).select(*staging.columns)
 
 
 def _clean(column: str) -> F.Column:

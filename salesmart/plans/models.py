@@ -25,13 +25,18 @@ SEED = 42
 
 # --- customer segments -----------------------------------------------------------
 
+def _nothing(df: DataFrame, schema: str) -> DataFrame:
+    """What a model returns when there are no sales to learn from."""
+    return df.sparkSession.createDataFrame([], schema)
+
+
 def customer_features(star: Star) -> DataFrame:
     """Per customer: recency, frequency, spend and share of spend per product category."""
     sales = star.fact_sales.select("customer_id", "product_id", "date_id", "sale_total_price")
     dated = sales.join(star.dim_date.select("date_id", "full_date"), "date_id")
     as_of = dated.agg(F.max("full_date")).first()[0]
     base = dated.groupBy("customer_id").agg(
-        F.datediff(F.lit(as_of), F.max("full_date")).alias("recency_days"),
+        F.datediff(F.lit(as_of).cast("date"), F.max("full_date")).alias("recency_days"),
         F.countDistinct("full_date").alias("frequency"),
         F.coalesce(F.sum("sale_total_price"), F.lit(0)).cast("double").alias("monetary"),
     )
@@ -55,6 +60,8 @@ def customer_segments_kmeans(star: Star, k: int = 4) -> DataFrame:
     segment centre.
     """
     features = customer_features(star).cache()
+    if features.isEmpty():
+        return _nothing(features, "customer_id long, segment int, recency_days int, frequency long, monetary double, distance double")
     inputs = [c for c in features.columns if c != "customer_id"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
@@ -94,7 +101,7 @@ def product_month_units(star: Star) -> DataFrame:
     )
     last = months.agg(F.max("m")).first()[0]
     spans = months.groupBy("product_id").agg(F.min("m").alias("first"))
-    grid = spans.select("product_id", F.explode(F.sequence("first", F.lit(last))).alias("m"))
+    grid = spans.select("product_id", F.explode(F.sequence("first", F.lit(last).cast("int"))).alias("m"))
     return grid.join(months, ["product_id", "m"], "left").fillna(0.0, subset=["units"])
 
 
@@ -118,6 +125,8 @@ def product_demand_forecast(star: Star) -> DataFrame:
     lagged = _with_lags(units)
     features = [f"lag{i}" for i in range(1, LAGS + 1)] + ["month_of_year"]
     train = lagged.dropna(subset=features)
+    if train.isEmpty():  # no product has a month with three before it
+        return _nothing(units, "product_id long, forecast_year int, forecast_month int, forecast_units double")
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="units",
                                                          regParam=0.1)]).fit(train)
@@ -145,7 +154,9 @@ def product_recommendations(star: Star, k: int = 10, rank: int = 16, iterations:
 
     Returns customer_id, rank (1..k), product_id, score.
     """
-    counts = star.fact_sales.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n"))
+    counts = star.fact_sales.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n")).cache()
+    if counts.isEmpty():
+        return _nothing(counts, "customer_id long, rank int, product_id long, score double")
     als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="n", implicitPrefs=True, rank=rank,
               maxIter=iterations, regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop")
     model = als.fit(counts.select(F.col("customer_id").cast("int"), F.col("product_id").cast("int"), "n"))
@@ -204,6 +215,8 @@ def customer_spend_model(star: Star) -> DataFrame:
         F.coalesce("pet_type", F.lit("unknown")).alias("pet_type"),
         F.coalesce(F.floor(F.col("age") / 10), F.lit(-1)).alias("age_band"))
     last_q = sales.agg(F.max("q")).first()[0]
+    if last_q is None:
+        return _nothing(sales, "customer_id long, predicted_spend double, holdout_rmse double, baseline_rmse double")
     labels = sales.where(F.col("q") == last_q).groupBy("customer_id").agg(
         F.coalesce(F.sum("sale_total_price"), F.lit(0)).cast("double").alias("label"))
     rows = _history(sales, customers, last_q).join(labels, "customer_id", "left").fillna(0.0, ["label"])

@@ -242,10 +242,12 @@ def shared_view(star: Star) -> Iterator[Star]:
     """A star for several reports that applies the sales view's joins at most once.
 
     A stored star's view is persisted while in use.  One built from staging in
-    the same run has a parent row for every sale, so it needs no view.
+    the same run has a parent row for every sale, so it needs no view, and
+    keeps its totals instead.
     """
     if isinstance(star, ReportStar):
-        yield star
+        with star.keeping_totals():
+            yield star
         return
     view = with_view_as_fact(star)
     view.fact_sales.persist(StorageLevel.MEMORY_AND_DISK)

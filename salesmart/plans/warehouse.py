@@ -13,10 +13,12 @@ which inflates revenue; offered for compatibility with stars built that way).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,6 +186,26 @@ class Dimensions:
     def date(self) -> DataFrame:
         return self._get("date", lambda: build_dim_date(self.staging))
 
+    def key_ids(self, name: str) -> DataFrame | None:
+        """The ids of a dimension beside its natural key, named as in staging; None if the dimension is built already.
+
+        Ids follow from the order of the keys alone, so no attribute is read.
+        """
+        if name in self._built or name == "date":
+            return None
+        if name == "product":
+            return self._get("product keys", self._product_ids)
+        keys = _KEY_COLUMNS.get(f"{name}_id", ("supplier_email",))
+        return self._get(f"{name} keys", lambda: number_rows(self.staging.select(*keys).distinct(), keys, f"{name}_id"))
+
+    def _product_ids(self) -> DataFrame:
+        suppliers = self.key_ids("supplier")
+        suppliers = self.supplier.select("supplier_id", "supplier_email") if suppliers is None else suppliers
+        products = self.staging.select(*PRODUCT_GROUP_KEY).distinct().join(suppliers, "supplier_email", "left")
+        numbered = number_rows(products, list(DIM_PRODUCT.natural_key), "product_id")
+        # A sale without a supplier never finds its product.
+        return numbered.where(F.col("supplier_email").isNotNull()).select("product_id", *PRODUCT_GROUP_KEY)
+
 
 def build_dimensions(staging: DataFrame) -> Dimensions:
     return Dimensions(staging)
@@ -218,6 +240,9 @@ _VARIANT_COLUMNS = ("product_brand", "product_color", "product_size")
 
 def _id_lookup(dims: Dimensions, id_col: str) -> DataFrame:
     """One dimension's ids beside its natural key, named as in staging."""
+    keys = dims.key_ids(id_col.removesuffix("_id")) if isinstance(dims, Dimensions) else None
+    if keys is not None:
+        return keys
     if id_col == "customer_id":
         return dims.customer.select(id_col, F.col("email").alias("customer_email"))
     if id_col == "seller_id":
@@ -291,18 +316,10 @@ def build_fact_sales(staging: DataFrame, dims: Dimensions, product_match: str =
 
 
 def build_star(staging: DataFrame, product_match: str = FULL_KEY) -> Star:
-    """All seven tables.  Dimensions are checkpointed while their ids are assigned."""
+    """All seven tables.  Dimensions are written below the checkpoint folder while their ids are assigned."""
     dims = build_dimensions(staging)
-    fact = build_fact_sales(staging, dims, product_match)
-    return Star(
-        dim_customer=dims.customer,
-        dim_seller=dims.seller,
-        dim_store=dims.store,
-        dim_supplier=dims.supplier,
-        dim_product=dims.product,
-        dim_date=dims.date,
-        fact_sales=fact,
-    )
+    tables = {f"dim_{name}": getattr(dims, name) for name in ("customer", "seller", "store", "supplier", "product", "date")}
+    return Star(**tables, fact_sales=build_fact_sales(staging, dims, product_match))
 
 
 class ReportStar(Star):
@@ -317,9 +334,28 @@ class ReportStar(Star):
         self._dims = build_dimensions(staging)
         self._ids = ids
         self._product_match = product_match
+        self._kept: dict[str, DataFrame] | None = None
+
+    @contextmanager
+    def keeping_totals(self) -> Iterator[None]:
+        """Within this block the totals of an id are added up once, however many reports read them."""
+        self._kept = {}
+        try:
+            yield
+        finally:
+            for totals in self._kept.values():
+                totals.unpersist()
+            self._kept = None
 
     def totals_by(self, id_col: str) -> DataFrame:
         """As for any star, but added up per natural key first: the id lookup sees one row per key, not per sale."""
+        if self._kept is None:
+            return self._totals_by(id_col)
+        if id_col not in self._kept:
+            self._kept[id_col] = self._totals_by(id_col).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept[id_col]
+
+    def _totals_by(self, id_col: str) -> DataFrame:
         if self._product_match != FULL_KEY:
             return super().totals_by(id_col)
         keys = _KEY_COLUMNS[id_col] + (_VARIANT_COLUMNS if id_col == "product_id" else ())
