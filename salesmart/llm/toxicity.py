@@ -133,13 +133,14 @@ def _probability(model: ToxicityModel, terms: np.ndarray) -> float:
 
 
 def _descend(
-    examples: list[tuple[int, np.ndarray, np.ndarray]], value: np.ndarray, in_pairs: np.ndarray, size: int = 4, epochs: int = 8, rate: float = 0.1
+    examples: list[tuple[int, np.ndarray, np.ndarray]], value: np.ndarray, in_pairs: np.ndarray, size: int = 4, steps: int = 80_000, rate: float = 0.1
 ) -> ToxicityModel:
     """Stochastic gradient descent with a step size per term; terms have one value by themselves and one in pairs."""
     random = np.random.default_rng(7)
     weights, vectors, bias = np.ones(1 << BITS), random.normal(0, 0.01, (1 << BITS, size)), -2.0
     weight_sum, vector_sum, bias_sum = np.ones(1 << BITS), np.ones(1 << BITS), 1.0
     telling = [(label, terms[in_pairs[terms] != 0]) for label, terms, _ in examples]
+    epochs = -(-steps // max(1, len(telling)))  # few documents are gone through more often
     for at in (i for _ in range(epochs) for i in random.permutation(len(telling))):
         label, terms = telling[at]
         x, beside = value[terms], in_pairs[terms][:, None]
