@@ -17,7 +17,8 @@ What keeps it linear where texts repeat:
 * Shingle frequencies are estimated by counts in a fixed number of buckets
   (1 MB when sent out), whatever the corpus.  Any order gives right results; a
   good one keeps passages shared by many documents out of the prefixes.
-* Equal sets are merged into one before the join, and get its group.
+* Equal sets are merged into one before the join, and get its group.  Sets too
+  small to be similar to any other set are then done.
 * A first pass compares the documents of each prefix shingle only with the
   most central one.  The second pass lists all remaining candidates, but only
   between documents that are not yet in one group; a pair within a group could
@@ -62,6 +63,10 @@ class Similarity:
         """What a set of this size must share with any similar set."""
         return -(-size * self.percent // 100)
 
+    def has_unequal_match(self, size: Column) -> Column:
+        """Whether a set of this size can be similar to another than itself: the closest has one shingle more."""
+        return size * 100 >= (size + 1) * self.percent
+
 
 def _shingles(texts: HashedTexts, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash of every shingle by its first word, first one of each text, the position after its last)."""
@@ -217,7 +222,7 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
     first = signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")).checkpoint()
 
     postings = (
-        signed.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        signed.where(similar.has_unequal_match(F.col("size"))).join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", "size", "matches", F.posexplode("prefix").alias("at", "shingle"))
     )
     # The most central document of a shingle has the fewest rare ones before it.

@@ -110,6 +110,15 @@ def test_near_duplicates_match_brute_force(spark, similar):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def test_short_texts_link_only_from_the_size_that_allows_it(spark):
+    """Of 3-word shingles, 9 against 10 are nine tenths, and 8 against 9 are less."""
+    own = words(500, 12)
+    texts = [" ".join(own[:n]) for n in (12, 11, 10)] + [" ".join(own[:10]).upper()]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, texts), Similarity(3, 90)).collect()} == {
+        0: (10, 0), 1: (9, 0), 2: (8, 2), 3: (8, 2)
+    }
+
+
 def test_one_of_near_duplicates_stays(spark):
     docs = documents(spark, [" ".join(words(1, 60)), " ".join(words(1, 61)), "something else", None, None])
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [0, 2, 3, 4]
