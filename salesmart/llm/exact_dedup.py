@@ -44,8 +44,9 @@ def without_white_space(text: str) -> Column:
     return reduce(lambda c, space: F.replace(c, F.lit(space), F.lit("")), WHITE_SPACE, F.coalesce(F.col(text), F.lit("")))
 
 
-def _shards(digests: DataFrame) -> Column:
-    n = max(LEAST_SHARDS, digests.count() // DIGESTS_A_SHARD + 1)
+def _shards(snapshot: DataFrame, batch: DataFrame) -> Column:
+    """A shard number per digest, with enough shards for the larger of both sides."""
+    n = max(LEAST_SHARDS, max(snapshot.count(), batch.count()) // DIGESTS_A_SHARD + 1)
     return F.pmod(F.xxhash64("digest"), F.lit(n)).cast("int")
 
 
@@ -103,7 +104,7 @@ def exact_duplicates(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     groups = rows.groupBy("digest", "old").agg(best, F.count(F.lit(1)).alias("n")).checkpoint()
     snapshot, batch = groups.where("old").drop("old"), groups.where("NOT old").drop("old")
 
-    shard = _shards(snapshot)
+    shard = _shards(snapshot, batch)
     screened = batch.join(screen(batch, snapshot_filters(snapshot, shard), shard), "digest").checkpoint()
     maybe_known, new = screened.where("known").drop("known"), screened.where("NOT known").drop("known")
 
