@@ -59,14 +59,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_report(_table(spark, data_dir, "documents"))
 
 
-def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds the context length.
 
     The vocabulary is read from the folder named by TOKENIZER_DIR, in the form
-    for the faster of two libraries that give the same tokens for it.
+    for the faster of two libraries that give the same tokens for it.  Name a
+    ``cache`` folder to keep the counts, so that the next run encodes only new texts.
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    counts = count_tokens(_table(spark, data_dir, "documents"), vocabulary, scratch_path(spark, "token-counts"))
+    counts = count_tokens(_table(spark, data_dir, "documents"), vocabulary, cache or scratch_path(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -13,6 +13,7 @@ import pytest
 
 from salesmart.llm.main_text import extract_main_text, page_texts
 from salesmart.llm.quality_classifier import quality_scores
+from salesmart.llm.queries import document_token_counts
 from salesmart.llm.secret_scan import find_spans, secret_report
 from salesmart.llm.token_counts import count_tokens, token_counter
 from salesmart.llm.toxicity import TOXIC, _document_terms, _probability, fit_toxicity, toxicity_scores
@@ -128,6 +129,14 @@ def test_very_long_white_space_is_counted(vocabularies):
         assert fast(text) == plain(text)
 
 
+def test_a_second_run_encodes_nothing(spark, small_dir, tmp_path, vocabularies):
+    cache = str(tmp_path / "cache")
+    first = sorted(map(tuple, document_token_counts(spark, small_dir, cache).collect()))
+    stored = spark.read.parquet(cache).count()
+    assert sorted(map(tuple, document_token_counts(spark, small_dir, cache).collect())) == first
+    assert spark.read.parquet(cache).count() == stored
+
+
 def test_stored_counts_are_used_and_missing_ones_added(spark, tmp_path, vocabularies):
     path = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
     cache = str(tmp_path / "cache")
