@@ -15,6 +15,7 @@ from salesmart.plans import analytics as an
 from salesmart.plans import exploration as xp
 from salesmart.plans import incremental as inc
 from salesmart.plans import lookups as lu
+from salesmart.plans import load_checks as lc
 from salesmart.plans import models as ml
 from salesmart.plans import profiling as pf
 from salesmart.plans import publishing as pub
@@ -412,6 +413,13 @@ def star_reload_incremental_batches(spark: SparkSession, data_dir: str, target:
     return inc.star_rows(_star_with_batches(spark, data_dir, target).snapshot())
 
 
+def star_load_findings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Which of the star's constraints each batch breaks, found from stored keys before the batch is published."""
+    store = VersionedTables(spark, target or scratch_path(spark, "checked_star"))
+    lc.publish_checked_batches(store, read_staging(spark, data_dir), read_batches(spark, data_dir))
+    return lc.stored_findings(store.snapshot())
+
+
 def star_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each month's sales in every version of the star."""
     return inc.monthly_versions(_star_with_batches(spark, data_dir, target))

@@ -17,7 +17,7 @@ from .fixtures import EDGE_ROWS, staging
 
 JOBS = sorted(name for name, f in inspect.getmembers(jobs, inspect.isfunction) if f.__module__ == jobs.__name__ and not name.startswith("_"))
 # These publish one star after the other, and are tested on small stars elsewhere.
-SLOW = {"star_reload_incremental_batches", "report_refresh_after_batches", "star_version_history", "star_batch_admission", "star_batch_withdrawal"}
+SLOW = {"star_reload_incremental_batches", "report_refresh_after_batches", "star_version_history", "star_batch_admission", "star_batch_withdrawal", "star_load_findings"}
 
 
 @pytest.fixture(scope="module")
