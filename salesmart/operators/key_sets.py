@@ -21,10 +21,10 @@ def text_position(text: Column) -> Column:
     return F.when(text.isNotNull(), F.pmod(F.xxhash64(text), F.lit(TEXT_POSITIONS)))
 
 
-def build_key_sets(keys: DataFrame) -> DataFrame:
-    """Bitmaps of ``keys`` (key_set, position); NULL positions are left out."""
+def build_key_sets(keys: DataFrame, *per: str) -> DataFrame:
+    """Bitmaps of ``keys`` (key_set, position), apart for each value of the columns ``per``; NULL positions are left out."""
     position = F.col("position")
-    return keys.where(position.isNotNull()).groupBy("key_set", F.bitmap_bucket_number(position).alias("bucket")).agg(
+    return keys.where(position.isNotNull()).groupBy(*per, "key_set", F.bitmap_bucket_number(position).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("members"))
 
 

@@ -7,6 +7,7 @@ Checks are aggregations and anti-joins, run before anything is published.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,9 +23,16 @@ from salesmart.schemas import (
 FINDING_COLUMNS = ["table_name", "rule", "column_names", "violations"]
 
 
-def _findings(df: DataFrame, table: str, rule: str, counts: dict[str, F.Column]) -> DataFrame:
-    one_row = df.agg(*[expr.alias(f"c{i}") for i, expr in enumerate(counts.values())])
-    return one_row.select(F.inline(F.array(*[
+# Columns of each table that must not be NULL.
+REQUIRED = {
+    **{spec.table: [spec.id_column, *spec.required] for spec in DIMENSIONS},
+    "dim_date": ["date_id", *DIM_DATE_REQUIRED], "fact_sales": ["fact_sale_id", *FACT_REQUIRED],
+}
+
+
+def _findings(df: DataFrame, table: str, rule: str, counts: dict[str, F.Column], by: Sequence[str] = ()) -> DataFrame:
+    totals = df.groupBy(*by).agg(*[expr.alias(f"c{i}") for i, expr in enumerate(counts.values())])
+    return totals.select(*by, F.inline(F.array(*[
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(rule).alias("rule"),
@@ -35,9 +43,9 @@ def _findings(df: DataFrame, table: str, rule: str, counts: dict[str, F.Column])
     ])))
 
 
-def check_not_null(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Rows where each required column is NULL."""
-    return _findings(df, table, "not_null", {c: F.count_if(F.col(c).isNull()) for c in columns})
+def check_not_null(df: DataFrame, table: str, columns: list[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows where each required column is NULL, also for each value of the columns ``by``."""
+    return _findings(df, table, "not_null", {c: F.count_if(F.col(c).isNull()) for c in columns}, by)
 
 
 def check_unique(df: DataFrame, table: str, column: str, rule: str = "unique") -> DataFrame:
@@ -73,13 +81,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def star_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for spec in DIMENSIONS:
-        parts.append(check_not_null(tables[spec.table], spec.table, [spec.id_column, *spec.required]))
-    parts.append(check_not_null(tables["dim_date"], "dim_date", ["date_id", *DIM_DATE_REQUIRED]))
-    parts.append(check_not_null(tables["fact_sales"], "fact_sales", ["fact_sale_id", *FACT_REQUIRED]))
-    return _union(parts)
+def star_not_null(tables: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    return _union([check_not_null(tables[table], table, columns, by) for table, columns in REQUIRED.items()])
 
 
 def star_unique(tables: dict[str, DataFrame]) -> DataFrame:
