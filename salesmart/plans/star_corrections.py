@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.keys import pick_survivors
 from salesmart.plans import warehouse as wh
-from salesmart.plans.incremental import add_star_rows, append_batch, batch_ids, publish_star, read_star
+from salesmart.plans.incremental import START, add_batches, batch_ids, new_batches, publish_star
 from salesmart.plans.profiling import normalized_email
 from salesmart.plans.publishing import REQUIRED_COLUMNS, with_quarantine_reason
 from salesmart.plans.report_refresh import rebuild_reports
@@ -25,44 +25,46 @@ from salesmart.sources.versions import Draft, VersionedTables
 OUTCOMES = ("admitted", "missing_value", "store_email_taken")
 
 
-def with_outcome(batch: DataFrame, dim_store: DataFrame) -> DataFrame:
+def with_outcome(batches: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Add ``outcome``: whether a sale may join the star, or which of its constraints it would break.
 
     A store's email belongs to the name it has in the star; a new one to the
-    first name, in text order, among the batch's sales without missing values.
+    first name, in text order, among the sales without missing values in the
+    first batch that has such sales.  That name joins the star with its batch,
+    so it also holds for all later ones.
     """
     incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS])
     known = dim_store.select(F.col("email").alias("store_email"), F.col("store_name").alias("__known"))
     owners = (
-        batch.where(~incomplete).groupBy("store_email").agg(F.min("store_name").alias("__first")).join(known, "store_email", "left")
+        batches.where(~incomplete).select("store_email", "batch_id", "store_name").distinct()
+        .groupBy("store_email").agg(F.min(F.struct("batch_id", "store_name"))["store_name"].alias("__first")).join(known, "store_email", "left")
         .select("store_email", F.coalesce("__known", "__first").alias("__owner"))
     )
     outcome = F.when(incomplete, "missing_value").when(F.col("store_name") != F.col("__owner"), "store_email_taken").otherwise("admitted")
-    return batch.join(owners, "store_email", "left").select(*batch.columns, outcome.alias("outcome"))
-
-
-def admit_batch(store: VersionedTables, batch: DataFrame, label: str) -> None:
-    """Check a batch against the star, add its sound sales and store the others beside them, all in one version."""
-    draft = store.draft(label)
-    if draft:
-        spark, path = batch.sparkSession, scratch_path(batch.sparkSession, "checked_batch")
-        with_outcome(batch, draft.read("dim_store")).write.parquet(path)
-        checked = spark.read.parquet(path)
-        draft.add("set_aside_sales", checked.where("outcome <> 'admitted'"))
-        add_star_rows(draft, append_batch(read_star(draft), checked.where("outcome = 'admitted'").drop("outcome")))
-        draft.publish()
+    return batches.join(owners, "store_email", "left").select(*batches.columns, outcome.alias("outcome"))
 
 
 def admit_batches(store: VersionedTables, staging: DataFrame, batches: DataFrame) -> DataFrame:
-    """Start a star from the sound rows of ``staging``, then admit every batch.
+    """Start a star from the sound rows of ``staging``, then add the sound sales of every batch and store the others beside them.
 
-    Returns (batch_id, outcome, sales, revenue) as stored, with a row for
-    each outcome of each batch.
+    All batches are checked before any of their rows is stored; each makes a
+    version of its own.  Returns (batch_id, outcome, sales, revenue) as
+    stored, with a row for each outcome of each batch.
     """
-    publish_star(store, with_quarantine_reason(staging).where("reason IS NULL").drop("reason"))
+    spark = store.spark
+    if START not in store.labels():
+        path = scratch_path(spark, "sound_sales")
+        with_quarantine_reason(staging).where("reason IS NULL").drop("reason").write.parquet(path)
+        publish_star(store, spark.read.parquet(path))
     ids = batch_ids(batches)
-    for batch in ids:
-        admit_batch(store, batches.where(F.col("batch_id") == batch).drop("batch_id"), str(batch))
+    added, loads = new_batches(store, batches)
+    if loads:
+        draft, path = store.draft(loads[0]), scratch_path(spark, "checked_batches")
+        with_outcome(added, draft.read("dim_store")).write.parquet(path)
+        checked = spark.read.parquet(path)
+        draft.add_loads("set_aside_sales", checked.where("outcome <> 'admitted'"), "batch_id")
+        add_batches(draft, checked.where("outcome = 'admitted'").drop("outcome"), loads)
+        draft.publish(loads)
     grid = store.spark.createDataFrame([(i, o) for i in ids for o in OUTCOMES], "batch_id long, outcome string")
     if not ids:
         return grid.select("*", F.lit(0).cast("long").alias("sales"), F.lit(0).cast("decimal(22,2)").alias("revenue"))
@@ -121,8 +123,7 @@ def withdraw_batch(store: VersionedTables, batches: DataFrame, batch: int) -> No
     for name, rows in kept.items():
         draft.drop(name, label)
         # A row now counts as added by the batch that it took its attributes from.
-        for (owner,) in rows.select("__owner").where("__owner IS NOT NULL").distinct().collect():
-            draft.add(name, rows.where(F.col("__owner") == owner).drop("__owner", "__change"), str(owner))
+        draft.add_loads(name, rows.where("__owner IS NOT NULL").drop("__change"), "__owner")
     draft.drop("fact_sales", label)
     rebuild_reports(draft)
     draft.publish()
