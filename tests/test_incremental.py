@@ -117,6 +117,27 @@ def batch_rows(spark, wanted=(1, 2, 3)):
     return spark.createDataFrame(rows, StructType([StructField("batch_id", LongType()), *STAGING_SCHEMA.fields]))
 
 
+def jobs_for(spark, action):
+    """How many Spark jobs ``action`` takes."""
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
+def test_batches_loaded_together_equal_batches_loaded_one_by_one(spark, tmp_path):
+    together, single = VersionedTables(spark, str(tmp_path / "a")), VersionedTables(spark, str(tmp_path / "b"))
+    for store in (together, single):
+        inc.publish_star(store, staging(spark, EDGE_ROWS))
+    one = jobs_for(spark, lambda: inc.publish_batch(single, batch_rows(spark, (1,)).drop("batch_id"), "1"))
+    for batch in (2, 3):
+        inc.publish_batch(single, batch_rows(spark, (batch,)).drop("batch_id"), str(batch))
+    assert jobs_for(spark, lambda: inc.publish_batches(together, staging(spark, EDGE_ROWS), batch_rows(spark))) < 2 * one
+    assert together.labels() == single.labels() == ["start", "1", "2", "3"]
+    for version in range(4):
+        assert contents(together, version) == contents(single, version)
+
+
 def without_ids(store):
     """The star's rows with natural keys in place of ids."""
     star = inc.read_star(store.snapshot())
