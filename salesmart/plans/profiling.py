@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schemas import STAGING_COLUMNS, STAGING_NAMES
+from salesmart.session import scratch_path
 
 def _unpivot_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) pairs, value as text; one pair per row and column."""
@@ -70,9 +71,18 @@ def staging_column_profile(staging: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_sales(staging: DataFrame) -> DataFrame:
-    """Rows occurring more than once with all 50 columns equal (NULL equals NULL)."""
+    """Rows occurring more than once with all 50 columns equal (NULL equals NULL).
+
+    Equal rows have equal hashes, so only rows whose hash repeats are compared
+    in full: no task has to hold a table of all whole rows.
+    """
+    spark, path = staging.sparkSession, scratch_path(staging.sparkSession, "repeated_hashes")
+    row_hash = F.xxhash64(*STAGING_NAMES).alias("__hash")
+    # Stored first, so that Spark knows how few they are and need not move the sales to find them.
+    staging.select(row_hash).groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash").write.parquet(path)
     return (
-        staging.groupBy(*STAGING_NAMES)
+        staging.select("*", row_hash).join(spark.read.parquet(path), "__hash", "left_semi")
+        .groupBy(*STAGING_NAMES)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -3,9 +3,42 @@
 from __future__ import annotations
 
 from salesmart.plans import profiling as pf
+from salesmart.plans.publishing import with_quarantine_reason
 from salesmart.schemas import STAGING_NAMES
 
-from .fixtures import EDGE_ROWS, staging
+from .fixtures import EDGE_ROWS, row, staging
+
+
+def moved_rows(spark, df):
+    """The rows that each shuffle of ``df`` moves."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = df.select("*")
+        df.collect()
+        plans, moved = [df._jdf.queryExecution().executedPlan()], []
+        while plans:
+            plan = plans.pop()
+            if plan.nodeName() == "Exchange":
+                moved.append(plan.metrics().get("shuffleRecordsWritten").get().value())
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        return moved
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_only_repeated_sales_are_compared_in_full(spark):
+    rows = staging(spark, [*[row(id=i) for i in range(200)], row(id=7), row(id=8, customer_email=None), row(id=8, customer_email=None)])
+    copies = pf.exact_duplicate_sales(rows)
+    assert sorted((r.id, r.customer_email, r.copies) for r in copies.collect()) == [(7, "a@x", 2), (8, None, 2)]
+    assert sum(moved_rows(spark, copies)) <= 4
+
+
+def test_sales_stay_in_place_while_store_emails_are_checked(spark):
+    rows = staging(spark, [*[row(id=i, store_email=f"{i}@x") for i in range(200)], row(id=200, store_name="Other", store_email="7@x"), row(id=201, store_email=None)])
+    checked = with_quarantine_reason(rows)
+    assert {r.id: r.reason for r in checked.where("reason IS NOT NULL").collect()} == {
+        200: "store_email belongs to another store", 201: "store_email is missing"}
+    assert not moved_rows(spark, checked)
 
 
 def test_column_profile_matches_plain_counts(spark):
