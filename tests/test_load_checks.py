@@ -10,6 +10,7 @@ from salesmart.operators.quality import star_findings
 from salesmart.plans import incremental as inc
 from salesmart.plans import load_checks as lc
 from salesmart.plans import publishing as pub
+from salesmart.plans import warehouse as wh
 from salesmart.schemas import PUBLISH_ORDER, STAR_TABLES
 from salesmart.sources import jdbc
 from salesmart.sources.versions import VersionedTables
@@ -64,6 +65,22 @@ def test_a_load_has_the_findings_of_a_full_check(spark, tmp_path, broken):
     assert not broken or (got["dim_customer", "primary_key", "customer_id"], got["dim_customer", "unique", "email"]) == (1, 2)
 
 
+def test_loads_checked_together_also_see_each_other(spark):
+    """Two made-up loads of one table: the second repeats an email of the first, whose supplier it may use, but not the other way round."""
+    star = wh.build_star(staging(spark, EDGE_ROWS)).tables()
+    new = {name: rows.limit(0).withColumn("load", F.lit("1")) for name, rows in star.items()}
+    seller = star["dim_seller"].limit(1)
+    new["dim_seller"] = seller.selectExpr("*", "explode(array('2', '1')) AS load").withColumn("seller_id", F.col("load").cast("long") + 70)
+    new["dim_supplier"] = star["dim_supplier"].where("supplier_email IS NOT NULL").limit(1).withColumn("supplier_id", F.lit(80).cast("long")).withColumn("load", F.lit("2"))
+    new["dim_product"] = star["dim_product"].limit(1).withColumn("supplier_id", F.lit(80).cast("long")).selectExpr("*", "explode(array('2', '1', '3')) AS load").withColumn(
+        "product_id", F.col("load").cast("long") + 90)
+    stored = {name: rows.limit(0) for name, rows in star.items()}
+    nothing = build_key_sets(spark.createDataFrame([], "key_set string, position long"))
+    found = lc.load_findings(new, ["1", "2", "3"], stored, nothing).where("rule <> 'not_null'")
+    assert {(r.load, r.column_names): r.violations for r in found.where("violations > 0").collect()} == {("2", "email"): 1, ("1", "supplier_id"): 1}
+    assert found.groupBy("load").count().select("count").distinct().count() == 1
+
+
 def test_a_load_reaches_the_database_once_and_whole(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     tables = {name: spark.range(n).select("id", F.concat(F.lit("é"), "id").alias("Some text")) for name, n in (("first_table", 5), ("second_table", 3))}
