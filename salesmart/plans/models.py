@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.top_scores import best_items
 from salesmart.plans.warehouse import Star
 
 SEED = 42
@@ -152,6 +153,7 @@ def product_demand_forecast(star: Star) -> DataFrame:
 def product_recommendations(star: Star, k: int = 10, rank: int = 16, iterations: int = 10) -> DataFrame:
     """Ten products per customer by implicit-feedback ALS on purchase counts.
 
+    They are the best of all products, though most pairs need no scoring.
     Returns customer_id, rank (1..k), product_id, score.
     """
     counts = star.fact_sales.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n")).cache()
@@ -160,12 +162,11 @@ def product_recommendations(star: Star, k: int = 10, rank: int = 16, iterations:
     als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="n", implicitPrefs=True, rank=rank,
               maxIter=iterations, regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop")
     model = als.fit(counts.select(F.col("customer_id").cast("int"), F.col("product_id").cast("int"), "n"))
-    recs = model.recommendForAllUsers(k)
-    return recs.select("customer_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        (F.col("pos") + 1).alias("rank"),
-        F.col("r.product_id").cast("bigint").alias("product_id"),
-        F.col("r.rating").cast("double").alias("score"),
+    return best_items(model.userFactors, model.itemFactors, k).select(
+        F.col("user").alias("customer_id"),
+        "rank",
+        F.col("item").alias("product_id"),
+        F.col("score").cast("float").cast("double").alias("score"),
     )
 
 
