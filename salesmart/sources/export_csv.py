export_value_errors: parse each export record once

Symptom: listing the bad fields of export files took 79 s of task time for 40,000 records, almost all of it in one filter over the scan.
Evidence: two branches parsed the records, and from exploding the error list Spark derived a filter on its size, which it pushed down to the scan; the plan split each record into fields 129 times over.
Fix: bad values and wrong field counts come out of one list per record, given to the generator as an expression, from which no filter is derived; the plan now splits each record once.
Effect: at 1 GB of input CPU 849 -> 143 s, shuffle 0.00 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 68 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4542 -> 360 s, shuffle 0.01 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.44 GB, longest task 259 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 870 -> 161 s, shuffle 0.00 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 74 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -174,14 +174,16 @@ def export_file_summary(records: DataFrame) -> DataFrame:
 
 
 def export_value_errors(records: DataFrame) -> DataFrame:
-    """Every unconvertible field, and every record with a wrong field count."""
-    parsed = parse_records(records)
-    wrong_shape = parsed.where(F.coalesce(F.col("field_count") != FIELD_COUNT, F.lit(True))).select(
-        "file_name", "record_no", F.lit(None).cast("string").alias("column_name"),
-        F.lit(None).cast("string").alias("raw_value"), F.lit("field_count").alias("problem"))
-    values = parsed.select("file_name", "record_no", F.explode("errors").alias("e")).select(
-        "file_name", "record_no", "e.column_name", "e.raw_value", "e.problem")
-    return values.unionByName(wrong_shape)
+    """Every unconvertible field, and every record with a wrong field count.
+
+    Both come out of one list per record, so records are parsed once.
+    """
+    nothing = F.lit(None).cast("string")
+    wrong_shape = F.array(F.struct(
+        nothing.alias("column_name"), nothing.alias("raw_value"), F.lit("field_count").alias("problem")))
+    # Given as an expression: from a plain array column Spark derives a filter that parses each record many times over.
+    findings = F.when(F.col("field_count") == FIELD_COUNT, F.col("errors")).otherwise(wrong_shape)
+    return parse_records(records).select("file_name", "record_no", F.inline(findings))
 
 
 def load_export_files(records: DataFrame) -> DataFrame:

@@ -154,6 +154,23 @@ def test_handmade_records(handmade):
     assert good[17] == decimal.Decimal("1.01") and good[19] == datetime.date(2021, 5, 4)
 
 
+def test_value_errors_parse_each_record_once(handmade):
+    plan = ex.export_value_errors(handmade[1])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_value_errors_of_odd_records(spark):
+    # Made-up records: one without text, one without a number, one that comes twice, files without a name or records.
+    records = [("a.csv", 1, HEADER), ("a.csv", 2, None), ("a.csv", None, SHORT), ("a.csv", 3, BAD_VALUES), ("a.csv", 3, BAD_VALUES),
+               (None, 1, HEADER), (None, 2, SHORT)]
+    schema = "file_name string, record_no bigint, record string"
+    found = [tuple(r) for r in ex.export_value_errors(spark.createDataFrame(records, schema)).collect()]
+    bad_fields = [("a.csv", 3, *f[2:]) for f in expected([("a.csv", 1, HEADER), ("a.csv", 3, BAD_VALUES)])[1]]
+    shapes = [("a.csv", 2, None, None, "field_count"), (None, 2, None, None, "field_count")]
+    assert len(bad_fields) == 3 and sorted(found, key=repr) == sorted(2 * bad_fields + shapes, key=repr)
+    assert ex.export_value_errors(spark.createDataFrame([], schema)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_export_tables(spark, data_root, folder):
     df = read_export_records(spark, os.path.join(data_root, folder))
