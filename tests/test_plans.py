@@ -10,6 +10,9 @@ import re
 import pytest
 
 from salesmart import jobs
+from salesmart.plans import warehouse as wh
+
+from .fixtures import EDGE_ROWS, staging
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 CORE = [
@@ -39,3 +42,13 @@ def test_plan_has_no_slow_operators_and_prunes_columns(spark, data_root, name):
 def test_top_k_per_group_limits_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.top_customers_per_country(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("match, large", [
+    (wh.FULL_KEY, ["product_name", "customer_email"]), (wh.NAME_SUPPLIER, ["customer_email", "product_name"])])
+def test_sales_find_ids_of_small_dimensions_first(spark, match, large):
+    sales = staging(spark, EDGE_ROWS)
+    rows = wh.resolve_keys(sales, wh.build_dimensions(sales), match)
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    keys = re.findall(r"Join Inner, \(+(\w+)#\w+ = __\1#", plan)
+    assert keys[::-1] == ["sale_date", "store_name", "seller_email", *large]
